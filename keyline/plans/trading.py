@@ -31,6 +31,14 @@ HOUR = 3600
 SEGMENT_SECONDS = 3600.0
 
 
+def _final_tick(spark: SparkSession, tables_dir: str, every_seconds: int,
+                names: tuple[str, ...] = ("trades",)) -> int | None:
+    """First tick after the latest append time over the whole input tables."""
+    found = [ticks.last_tick(topics.read_table(spark, tables_dir, n), "log_time", every_seconds)
+             for n in names]
+    return max([f for f in found if f is not None], default=None)
+
+
 def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct trade records with a symbol."""
     return topics.distinct_records(
@@ -214,7 +222,8 @@ def stock_alerts(spark: SparkSession, tables_dir: str, every_seconds: int = HOUR
                      F.col("shares").alias("current_share_volume"), "price_differential",
                      "share_differential", "current_average_price", "current_average_volume")
     snap = ticks.latest_per_tick(perf, ["symbol"], "log_time", topics.arrival_struct(),
-                                 state, every_seconds)
+                                 state, every_seconds,
+                                 _final_tick(spark, tables_dir, every_seconds))
     alert = ((F.col("snapshot.price_differential") >= threshold) |
              (F.col("snapshot.share_differential") >= threshold))
     return snap.where(alert).select("tick", "symbol", *[F.col("snapshot")[c].alias(c)
@@ -228,7 +237,7 @@ def symbol_snapshots_event_time(spark: SparkSession, tables_dir: str,
     val = F.struct("topic_partition", "log_offset", "shares", "share_price",
                    "transaction_timestamp")
     snap = ticks.latest_per_tick(df, ["symbol"], "log_time", topics.arrival_struct(), val,
-                                 every_seconds)
+                                 every_seconds, _final_tick(spark, tables_dir, every_seconds))
     return snap.select("tick", "symbol", "snapshot.*")
 
 
@@ -243,7 +252,7 @@ def symbol_snapshots_arrival_time(spark: SparkSession, tables_dir: str,
     df = trades(spark, tables_dir)
     val = F.struct("topic_partition", "log_offset", "shares", "share_price")
     snap = ticks.latest_per_tick(df, ["symbol"], "log_time", topics.arrival_struct(), val,
-                                 every_seconds)
+                                 every_seconds, _final_tick(spark, tables_dir, every_seconds))
     return snap.select("tick", F.concat(F.lit(NEXT_KEY_PREFIX), "symbol").alias("store_key"),
                        "snapshot.*")
 
@@ -273,8 +282,7 @@ def cogroup_clicks_trades(spark: SparkSession, tables_dir: str,
     clicks = topics.distinct_records(
         topics.read_table(spark, tables_dir, "link_clicks").where(F.col("symbol").isNotNull()))
     trd = trades(spark, tables_dir)
-    last_us = max(filter(None, [ticks.last_tick(clicks, "log_time", every_seconds),
-                                ticks.last_tick(trd, "log_time", every_seconds)]), default=None)
+    last_us = _final_tick(spark, tables_dir, every_seconds, ("link_clicks", "trades"))
     c = clicks.select("symbol", "log_time", topics.arrival_struct().alias("_o"),
                       F.struct("link", "click_time").alias("_click"))
     t = trd.select("symbol", "log_time", topics.arrival_struct().alias("_o"),

@@ -25,15 +25,15 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True), digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v
@@ -47,12 +47,25 @@ def normalized(rows, cols, digits=6):
     return sorted(out, key=repr)
 
 
-def assert_same(df, sql, tables_dir, digits=6):
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, sql, tables_dir):
+    """Same columns and the same multiset of rows (floats to 1e-9 relative)."""
     cols, expected = duckdb_rows(sql, tables_dir)
     assert list(df.columns) == cols, (df.columns, cols)
-    got = normalized(df.collect(), cols, digits)
-    exp = normalized(expected, cols, digits)
+    got_rows = df.collect()
+    # Sort both sides on a coarse key, then compare exactly (floats loosely).
+    got = sorted(zip(normalized(got_rows, cols, 6), normalized(got_rows, cols, 17)))
+    exp = sorted(zip(normalized(expected, cols, 6), normalized(expected, cols, 17)))
+    got = [g for _, g in sorted(((repr(k), v) for k, v in got))]
+    exp = [e for _, e in sorted(((repr(k), v) for k, v in exp))]
     assert len(got) == len(exp), (len(got), len(exp))
-    mism = [(g, e) for g, e in zip(got, exp) if g != e]
+    mism = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
     assert not mism, mism[:5]
     return len(got)
