@@ -61,15 +61,16 @@ def convert_to_dollars(amount: str | Column, currency: str | Column,
                        rates: dict[str, float] | None = None) -> Column:
     """Divide foreign amounts by their rate and round half-even to two places.
 
-    Rounding is on the double's exact binary value (what a ``###.##`` decimal
-    formatter does), so 2.675 -> 2.67. Casting the double to a wide decimal is
-    exact; ``bround`` on that decimal then rounds half-even.
+    Rounding is on the double's exact binary value, as a ``###.##`` decimal
+    formatter does (2.675 is stored just below 2.675, so it gives 2.67).
+    ``round``/``bround`` and decimal casts start from the shortest decimal text
+    of the double instead, which differs on such near-ties.
     """
     rates = rates or CURRENCY_RATES
     out = F.lit(None).cast("double")
     for name, rate in rates.items():
-        exact = (col(amount) / F.lit(rate)).cast("decimal(38,18)")
-        out = F.when(col(currency) == name, F.bround(exact, 2).cast("double")).otherwise(out)
+        text = F.call_function("format_number", col(amount) / F.lit(rate), F.lit("###.##"))
+        out = F.when(col(currency) == name, text.try_cast("double")).otherwise(out)
     return F.when(col(currency) == DOMESTIC_CURRENCY, col(amount)).otherwise(out)
 
 

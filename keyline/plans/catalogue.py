@@ -286,7 +286,8 @@ def encode_season_count_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hourly count's composite key (title, season) as a JSON message key."""
     counts = season_change_counts(spark, tables_dir)
     key = F.to_json(F.struct(F.col("title_id").alias("titleId"),
-                             F.col("season_id").alias("seasonId")))
+                             F.col("season_id").alias("seasonId")),
+                    {"ignoreNullFields": "false"})
     return counts.select("title_id", "season_id", "window_start", key.alias("msg_key"))
 
 

@@ -55,16 +55,28 @@ def _close(a, b):
     return a == b
 
 
+def _sorted_rows(rows, cols):
+    coarse = [repr(r) for r in _each(rows, cols, 6)]
+    fine = _each(rows, cols, 17)
+    return [f for _, f in sorted(zip(coarse, fine), key=lambda x: x[0])]
+
+
+def _each(rows, cols, digits):
+    out = []
+    for r in rows:
+        vals = [r[c] for c in cols] if hasattr(r, "asDict") else list(r)
+        out.append(tuple(_norm(v, digits) for v in vals))
+    return out
+
+
 def assert_same(df, sql, tables_dir):
     """Same columns and the same multiset of rows (floats to 1e-9 relative)."""
     cols, expected = duckdb_rows(sql, tables_dir)
     assert list(df.columns) == cols, (df.columns, cols)
     got_rows = df.collect()
     # Sort both sides on a coarse key, then compare exactly (floats loosely).
-    got = sorted(zip(normalized(got_rows, cols, 6), normalized(got_rows, cols, 17)))
-    exp = sorted(zip(normalized(expected, cols, 6), normalized(expected, cols, 17)))
-    got = [g for _, g in sorted(((repr(k), v) for k, v in got))]
-    exp = [e for _, e in sorted(((repr(k), v) for k, v in exp))]
+    got = _sorted_rows(got_rows, cols)
+    exp = _sorted_rows(expected, cols)
     assert len(got) == len(exp), (len(got), len(exp))
     mism = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
     assert not mism, mism[:5]
