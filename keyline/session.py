@@ -50,15 +50,16 @@ def prepare(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The cluster's shared checkpoint folder, from the session's settings."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that store tables or stream "
-            "state need a shared folder that every executor can reach")
-    return path
+    """The cluster's shared folder for job state, from the session's settings.
+
+    ``spark.checkpoint.dir`` names it. A session without one falls back to a
+    folder under the SQL warehouse, which is shared storage wherever tables are
+    kept; with ``required=False`` only the checkpoint setting is consulted.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path or not required:
+        return path
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keyline_work"
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
