@@ -1,0 +1,139 @@
+"""Record-level operators: branch, route, flat-map, re-key, merge, tap, fan-out.
+
+These are thin on purpose: each is the DataFrame code a Spark user writes for
+the stream operator of the same idea, with the null handling that the
+originals imply (a predicate that is null counts as false; a null key is
+dropped before grouping or joining).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from keyline.sources import sinks
+
+
+def holds(cond: Column) -> Column:
+    """A predicate where null counts as false."""
+    return F.coalesce(cond, F.lit(False))
+
+
+def filter_not(df: DataFrame, cond: Column) -> DataFrame:
+    """Drop rows where ``cond`` holds; rows where it is null are kept."""
+    return df.where(~holds(cond))
+
+
+def branch(df: DataFrame, branches: Mapping[str, Column], label: str = "branch") -> DataFrame:
+    """Label each row with the first branch whose predicate holds; unmatched rows are dropped."""
+    expr = None
+    for name, cond in branches.items():
+        expr = F.when(holds(cond), F.lit(name)) if expr is None else expr.when(holds(cond), name)
+    return df.withColumn(label, expr).where(F.col(label).isNotNull())
+
+
+def route(df: DataFrame, label: Column, path: str, label_col: str = "route") -> str:
+    """Write each row to the output folder of its label in one pass."""
+    return sinks.write_routes(df.withColumn(label_col, label), path, label_col)
+
+
+def flat_map_values(df: DataFrame, items: Column, pos_col: str = "pos",
+                    out: str = "item") -> DataFrame:
+    """Several ordered rows per input from an array column; the position is kept."""
+    return df.select("*", F.posexplode(items).alias(pos_col, out))
+
+
+def select_key(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
+    """A new key column; rows with a null key are dropped, as keyed operators do."""
+    return df.withColumn(name, key).where(F.col(name).isNotNull())
+
+
+def repartition_by_key(df: DataFrame, keys: Sequence[str], partitions: int | None = None):
+    """Co-locate equal keys (for a following per-key step or a keyed write)."""
+    cols = [F.col(k) for k in keys]
+    return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+
+
+def merge_streams(*dfs: DataFrame) -> DataFrame:
+    """All rows of all inputs, duplicates kept (works on batch and streaming frames)."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def tagged_union(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Rows of several record types as one frame: the key plus one struct per side.
+
+    A row of side ``a`` has ``a`` set and the other structs null. Null keys are
+    dropped.
+    """
+    parts = []
+    for name, df in sides.items():
+        parts.append(df.where(F.col(key).isNotNull()).select(
+            F.col(key), F.struct(*[F.col(c) for c in df.columns if c != key]).alias(name)))
+    return merge_streams(*parts)
+
+
+def tap(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation]:
+    """Collect metrics on the rows as they pass, without changing them.
+
+    The metrics are available from the returned ``Observation`` after an
+    action on the returned frame (or on each micro-batch of a stream).
+    """
+    obs = Observation(name)
+    return df.observe(obs, *(metrics or [F.count(F.lit(1)).alias("rows")])), obs
+
+
+def fan_out(df: DataFrame, targets: Mapping[str, Callable[[DataFrame], DataFrame]],
+            out_dir: str) -> dict[str, str]:
+    """Write several derived outputs of one input, reading it once.
+
+    The input is written once as a stored table; every target is derived from
+    that stored table, so the source is not scanned again and the lineage is cut.
+    """
+    base = sinks.write_table(df, f"{out_dir}/_input")
+    stored = df.sparkSession.read.parquet(base)
+    return {name: sinks.write_table(fn(stored), f"{out_dir}/{name}")
+            for name, fn in targets.items()}
+
+
+def string_key(key: Column) -> Column:
+    """A message key as UTF-8 bytes."""
+    return key.cast("string").cast("binary")
+
+
+def long_key(key: Column) -> Column:
+    """A 64-bit integer message key as 8 bytes, big-endian."""
+    return F.unhex(F.lpad(F.hex(key.cast("bigint")), 16, "0"))
+
+
+def json_key(**fields: Column) -> Column:
+    """A composite message key as JSON text; null fields are written as null."""
+    return F.to_json(F.struct(*[c.alias(n) for n, c in fields.items()]),
+                     {"ignoreNullFields": "false"})
+
+
+def with_event_time(df: DataFrame, expr: Column, lateness: str | None = None,
+                    name: str = "event_time") -> DataFrame:
+    """Event time taken from the payload; on a stream, with a watermark."""
+    out = df.withColumn(name, expr)
+    return out.withWatermark(name, lateness) if lateness and out.isStreaming else out
+
+
+def with_processing_time(df: DataFrame, now=None, name: str = "processed_at") -> DataFrame:
+    """Stamp rows with the processing instant (or a given one, for repeatable runs)."""
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    return df.withColumn(name, stamp)
+
+
+def process_records(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: str) -> DataFrame:
+    """Run a stateless Python callback over Arrow batches; it may emit any number of rows."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield fn(b)
+    return df.mapInPandas(run, schema)
