@@ -10,8 +10,8 @@ with a small carry-in computed from per-segment summaries. The summaries hold
 one row per (key, segment), so their own per-key window is bounded by the
 number of segments, not the number of rows.
 
-All of the big data moves through a single hash exchange on (key, segment):
-the per-segment summaries and the carry-in join reuse that partitioning.
+The big data moves through a hash exchange on (key, segment); the carry-in
+join reuses that partitioning. Scan keys must not be null.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def _carry_window(keys):
 
 
 def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Null-safe on the keys: a null key is a key of its own in a scan.
-    cond = [df[k].eqNullSafe(carry[k]) for k in keys] + [df[SEG] == carry[SEG]]
+    # Plain equality keeps the join on the (keys, segment) hash partitioning the
+    # big side already has; scan keys are never null (callers drop null keys).
+    cond = [df[k] == carry[k] for k in keys] + [df[SEG] == carry[SEG]]
     out = df.join(carry, cond, "left")
     for k in list(keys) + [SEG]:
         out = out.drop(carry[k])
@@ -101,8 +102,8 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
              .withColumn("_local", F.last("_v", ignorenulls=True).over(w)))
     # One summary row per segment, also for segments whose values are all
     # null, so that the carry-in reaches them too.
-    lasts = local.groupBy(*keys, SEG).agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col("_p"))).alias("_seg_last"))
+    lasts = df.groupBy(*keys, SEG).agg(
+        F.max_by(value, F.when(value.isNotNull(), position)).alias("_seg_last"))
     carry = lasts.select(
         *keys, SEG,
         F.last("_seg_last", ignorenulls=True).over(_carry_window(keys).rowsBetween(

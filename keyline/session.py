@@ -65,3 +65,4 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark).rstrip('/')}/keyline/{job}/{uuid.uuid4().hex}"
+
