@@ -106,13 +106,13 @@ def encode_purchase_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reward_totals_from(df: DataFrame, segment_seconds: float = 3600.0) -> DataFrame:
     """Running reward points per customer in arrival order.
 
-    One hash exchange on (customer, hour of arrival) both removes copies and
-    feeds the segmented running sum, so a very frequent customer is spread over
-    as many tasks as it has active hours.
+    Copies are removed first (a map-side partial aggregate, so even a record
+    replayed many times is reduced inside each input task); the running sum is
+    then segmented by (customer, hour of arrival), so a very frequent customer
+    is spread over as many tasks as it has active hours.
     """
-    raw = valid_cards(df)
+    raw = topics.distinct_records(valid_cards(df))
     seg = scans.segmented(raw, ["customer_id"], C.bucket_of("log_time", segment_seconds))
-    seg = topics.distinct_records(seg, co_keys=["customer_id", scans.SEG])
     total = C.purchase_total("price", "quantity")
     shaped = seg.select(
         "customer_id", scans.SEG, "topic_partition", "log_offset", "log_time",

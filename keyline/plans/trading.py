@@ -47,12 +47,15 @@ def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _segmented_trades(spark: SparkSession, tables_dir: str, key: list[str],
                       segment: Column, extra_filter: Column | None = None) -> DataFrame:
-    """Trades hash-partitioned once on (key, segment), copies removed in place."""
+    """Distinct trades hash-partitioned on (key, segment) for a segmented scan.
+
+    Copies are removed before the key exchange so the partial aggregate reduces
+    replays map-side; a record copied many times never piles up in one task.
+    """
     df = topics.read_table(spark, tables_dir, "trades").where(F.col("symbol").isNotNull())
     if extra_filter is not None:
         df = df.where(extra_filter)
-    seg = scans.segmented(df, key, segment)
-    return topics.distinct_records(seg, co_keys=[*key, scans.SEG])
+    return scans.segmented(topics.distinct_records(df), key, segment)
 
 
 # ---------------------------------------------------------------- aggregates

@@ -84,17 +84,14 @@ def read_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.load(source_dir)
 
 
-def distinct_records(df: DataFrame, id_cols: list[str] | None = None,
-                     co_keys: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """Keep one row per record: copies of one record are identical rows.
 
-    ``co_keys`` are columns derived from the record (for example the key that
-    the next step groups by). Since copies agree on them, adding them to the
-    de-duplication key changes nothing, but it lets a caller that has already
-    hash-partitioned on ``co_keys`` de-duplicate without another shuffle.
+    ``dropDuplicates`` is planned as a partial aggregate before its shuffle, so
+    copies are reduced inside each input task; a record replayed a huge number
+    of times costs at most one row per task in the exchange.
     """
-    cols = list(co_keys or []) + list(id_cols or RECORD_ID)
-    return df.dropDuplicates(cols)
+    return df.dropDuplicates(list(id_cols or RECORD_ID))
 
 
 def arrival_order(prefix: str = "") -> list[Column]:
