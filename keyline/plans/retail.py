@@ -35,6 +35,17 @@ def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.distinct_records(topics.read_table(spark, tables_dir, "purchases"))
 
 
+def valid_purchases(spark: SparkSession, tables_dir: str, cond=None) -> DataFrame:
+    """Distinct purchase records with a card number (and ``cond``, if given).
+
+    Filters run before de-duplication (copies are identical rows), so Catalyst
+    pushes them into the Parquet scan.
+    """
+    df = topics.read_table(spark, tables_dir, "purchases").where(
+        F.col("credit_card_number").isNotNull())
+    return topics.distinct_records(df if cond is None else df.where(cond))
+
+
 def valid_cards(df: DataFrame) -> DataFrame:
     return df.where(F.col("credit_card_number").isNotNull())
 
@@ -77,22 +88,22 @@ def high_value_from(df: DataFrame, min_price: float = HIGH_PRICE) -> DataFrame:
 
 def retail_masked_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked purchases: every valid record with its card number masked."""
-    return masked_from(purchases(spark, tables_dir))
+    return masked_from(valid_purchases(spark, tables_dir))
 
 
 def purchase_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zip code, item, date and amount of each valid purchase."""
-    return patterns_from(purchases(spark, tables_dir))
+    return patterns_from(valid_purchases(spark, tables_dir))
 
 
 def reward_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per purchase: 'last,first' reward key, purchase total and its points."""
-    return reward_records_from(purchases(spark, tables_dir))
+    return reward_records_from(valid_purchases(spark, tables_dir))
 
 
 def high_value_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked purchases priced above 5.00, keyed by epoch milliseconds."""
-    return high_value_from(purchases(spark, tables_dir))
+    return high_value_from(valid_purchases(spark, tables_dir, F.col("price") > HIGH_PRICE))
 
 
 def encode_purchase_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +169,8 @@ def correlated_from(df: DataFrame, before_seconds: float = CORRELATION_BEFORE_SE
 
 def correlated_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coffee purchases paired with the same customer's nearby electronics purchases."""
-    return correlated_from(purchases(spark, tables_dir))
+    wanted = department_is("coffee") | department_is("electronics")
+    return correlated_from(valid_purchases(spark, tables_dir, wanted))
 
 
 def purchase_time_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +193,9 @@ def routed_purchases_from(df: DataFrame) -> DataFrame:
 
 def route_purchases_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coffee and electronics purchases, labelled with their output route."""
-    return routed_purchases_from(purchases(spark, tables_dir))
+    wanted = department_is("coffee") | department_is("electronics")
+    df = topics.read_table(spark, tables_dir, "purchases").where(wanted)
+    return routed_purchases_from(topics.distinct_records(df))
 
 
 # Wire names of the purchase topic's JSON messages.
@@ -213,7 +227,7 @@ def json_messages_from(df: DataFrame) -> DataFrame:
 
 def export_purchases_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked purchases as JSON messages with the topic's field names."""
-    return json_messages_from(purchases(spark, tables_dir))
+    return json_messages_from(valid_purchases(spark, tables_dir))
 
 
 def run_retail_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:

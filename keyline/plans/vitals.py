@@ -31,10 +31,16 @@ FEVER = 37.5
 VITAL_JOIN_SECONDS = 60
 
 
-def vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct vital records with their parsed event time."""
-    df = topics.distinct_records(topics.read_table(spark, tables_dir, "vital_signs"))
-    return df.withColumn("event_time", C.parse_iso_utc("time_stamp"))
+def vitals(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Distinct vital records (of one topic, if given) with their parsed event time.
+
+    The topic filter runs before de-duplication (copies are identical rows), so
+    it is pushed into the Parquet scan.
+    """
+    df = topics.read_table(spark, tables_dir, "vital_signs")
+    if topic is not None:
+        df = df.where(F.col("topic") == topic)
+    return topics.distinct_records(df).withColumn("event_time", C.parse_iso_utc("time_stamp"))
 
 
 def unparsable(df: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def flagged_pulses_from(df: DataFrame, size_seconds: float = WINDOW_SECONDS,
 
 def late_pulse_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pulse with its one-minute window and whether it came too late to count."""
-    flagged = flagged_pulses_from(vitals(spark, tables_dir))
+    flagged = flagged_pulses_from(vitals(spark, tables_dir, PULSE_TOPIC))
     return flagged.select("topic_partition", "log_offset", "patient_id", "window_start", "is_late")
 
 
@@ -76,7 +82,7 @@ def high_pulse_from(df: DataFrame, limit: int = HIGH_BPM,
 
 def high_pulse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final pulse count per patient per closed minute, kept above 100."""
-    return high_pulse_from(vitals(spark, tables_dir))
+    return high_pulse_from(vitals(spark, tables_dir, PULSE_TOPIC))
 
 
 def fevers_from(df: DataFrame, fever: float = FEVER) -> DataFrame:
@@ -87,9 +93,9 @@ def fevers_from(df: DataFrame, fever: float = FEVER) -> DataFrame:
 def vital_alerts(spark: SparkSession, tables_dir: str,
                  within_seconds: float = VITAL_JOIN_SECONDS) -> DataFrame:
     """High-pulse minutes joined with fevers measured within 60 s of the minute's last pulse."""
-    v = vitals(spark, tables_dir)
-    high = high_pulse_from(v).select("patient_id", "window_start", "bpm", "latest_pulse")
-    temps = fevers_from(v).select(
+    high = high_pulse_from(vitals(spark, tables_dir, PULSE_TOPIC)).select(
+        "patient_id", "window_start", "bpm", "latest_pulse")
+    temps = fevers_from(vitals(spark, tables_dir, TEMP_TOPIC)).select(
         "patient_id", F.col("topic_partition").alias("temp_partition"),
         F.col("log_offset").alias("temp_offset"), F.col("event_time").alias("temp_time"),
         F.struct("time_stamp", "temperature", "unit").alias("body_temp"))
@@ -103,9 +109,9 @@ def vital_pair_counts(spark: SparkSession, tables_dir: str,
                       within_seconds: float = VITAL_JOIN_SECONDS,
                       size_seconds: float = WINDOW_SECONDS) -> DataFrame:
     """Pulse-temperature pairs within 60 s, counted per patient per minute of the later time."""
-    v = vitals(spark, tables_dir)
-    pulses = pulses_from(v).select("patient_id", F.col("event_time").alias("p_time"))
-    temps = v.where((F.col("topic") == TEMP_TOPIC) & F.col("event_time").isNotNull()).select(
+    pulses = pulses_from(vitals(spark, tables_dir, PULSE_TOPIC)).select(
+        "patient_id", F.col("event_time").alias("p_time"))
+    temps = vitals(spark, tables_dir, TEMP_TOPIC).where(F.col("event_time").isNotNull()).select(
         "patient_id", F.col("event_time").alias("t_time"))
     pairs = joins.band_join(pulses, temps, ["patient_id"], "p_time", "t_time",
                             within_seconds, within_seconds)
