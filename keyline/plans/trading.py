@@ -375,17 +375,32 @@ NEWS_SLIDE_SECONDS = 30
 def trade_counts_with_news(spark: SparkSession, tables_dir: str,
                            size_seconds: float = NEWS_SIZE_SECONDS,
                            slide_seconds: float = NEWS_SLIDE_SECONDS) -> DataFrame:
-    """Hopping trade counts with the industry's news headline current at the window's last trade."""
+    """Hopping trade counts with the industry's news headline current at the window's last trade.
+
+    The headline depends only on (industry, time of the window's last trade),
+    and that time is always some trade's time. So the as-of join runs over the
+    distinct (industry, trade time) pairs of the trades - at most one row per
+    trade, where the hopping windows have ten - and the counts pick their
+    headline up with an equi-join on (industry, latest_trade).
+    """
     keys = ["customer_id", "symbol", "industry"]
+    trd = trades(spark, tables_dir)
     counts = windows.windowed_counts(
-        trades(spark, tables_dir), keys, "transaction_timestamp", size_seconds, slide_seconds,
+        trd, keys, "transaction_timestamp", size_seconds, slide_seconds,
         count_col="trade_count",
         extra_aggs=[F.max("transaction_timestamp").alias("latest_trade")])
+    # A set of (industry, time) pairs is the same with or without copies, so
+    # it comes straight from the scan without the de-duplication shuffle.
+    moments = (topics.read_table(spark, tables_dir, "trades")
+               .where(F.col("symbol").isNotNull() & F.col("transaction_timestamp").isNotNull())
+               .select("industry", F.col("transaction_timestamp").alias("latest_trade"))
+               .distinct())
     news = topics.read_table(spark, tables_dir, "industry_news")
-    joined = joins.asof_join(counts, news, ["industry"], "latest_trade", "log_time",
-                             topics.ARRIVAL, ["headline"], F.col("headline").isNull(),
-                             out="_news")
-    kept = joined.where(F.col("_news").isNotNull() & ~F.col("_news.deleted"))
+    news_at = joins.asof_join(moments, news, ["industry"], "latest_trade", "log_time",
+                              topics.ARRIVAL, ["headline"], F.col("headline").isNull(),
+                              out="_news")
+    news_at = news_at.where(F.col("_news").isNotNull() & ~F.col("_news.deleted"))
+    kept = counts.join(news_at, ["industry", "latest_trade"])
     return kept.select(*keys, "window_start", "window_end",
                        F.col("trade_count").cast("bigint").alias("trade_count"), "latest_trade",
                        F.format_string("%d shares purchased %s related news [%s]",
