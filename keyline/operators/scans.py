@@ -10,8 +10,9 @@ with a small carry-in computed from per-segment summaries. The summaries hold
 one row per (key, segment), so their own per-key window is bounded by the
 number of segments, not the number of rows.
 
-The big data moves through a hash exchange on (key, segment); the carry-in
-join reuses that partitioning. Scan keys must not be null.
+The rows move through one hash exchange on (key, segment); the summaries are
+partially aggregated before theirs, and the carry-in join reuses the rows'
+partitioning. Scan keys must not be null.
 """
 
 from __future__ import annotations
@@ -29,8 +30,14 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def segmented(df: DataFrame, keys: Sequence[str], segment: Column) -> DataFrame:
-    """Add the segment column and hash-partition on (keys, segment) once."""
-    return df.withColumn(SEG, segment).repartition(*_cols(keys), F.col(SEG))
+    """Add the segment column.
+
+    No explicit repartition: the per-segment window asks for clustering on
+    (keys, segment) and gets exactly that exchange, while the per-segment
+    summaries are grouped aggregates that Spark combines map-side before their
+    own (small) exchange.
+    """
+    return df.withColumn(SEG, segment)
 
 
 def _seg_window(keys, order):

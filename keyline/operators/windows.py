@@ -125,8 +125,7 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, span_seconds: fl
     own = d.withColumn("_own", F.lit(True))
     halo = d.select(*keys, "_us", (F.col("_b") + 1).alias("_b")).withColumn("_own", F.lit(False))
     both = own.unionByName(halo, allowMissingColumns=True)
-    seg = both.withColumn(scans.SEG, F.col("_b")).repartition(
-        *[F.col(k) for k in keys], F.col(scans.SEG))
+    seg = both.withColumn(scans.SEG, F.col("_b"))
     w = (Window.partitionBy(*[F.col(k) for k in keys], F.col(scans.SEG))
          .orderBy("_us").rangeBetween(-span, 0))
     return (seg.withColumn(out, F.count(F.lit(1)).over(w)).where("_own")

@@ -74,16 +74,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic folder as a stream of Parquet files with the declared schema."""
-    prepare(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir)
-
-
 def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """Keep one row per record: copies of one record are identical rows.
 
