@@ -141,6 +141,16 @@ def reward_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reward_totals_from(topics.read_table(spark, tables_dir, "purchases"))
 
 
+def run_reward_totals(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the reward balance table and the quarantined null-card records."""
+    raw = topics.read_table(spark, tables_dir, "purchases")
+    return {
+        "reward_totals": sinks.write_table(reward_totals_from(raw), f"{out_dir}/reward_totals"),
+        "quarantine": sinks.write_table(invalid_cards(topics.distinct_records(raw)),
+                                        f"{out_dir}/quarantine"),
+    }
+
+
 def department_is(name: str):
     return F.lower(F.col("department")) == name
 
