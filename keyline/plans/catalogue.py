@@ -317,3 +317,60 @@ def short_watch_sessions(spark: SparkSession, tables_dir: str,
     return pairs.select("start_partition", "start_offset", "end_partition", "end_offset",
                         "title_id", "session_id")
 
+
+
+# ---------------------------------------------------------------- writers
+
+def _write_pair(good: DataFrame, bad: DataFrame, out_dir: str, name: str) -> dict[str, str]:
+    return {name: sinks.write_table(good, f"{out_dir}/{name}"),
+            "quarantine": sinks.write_table(bad, f"{out_dir}/quarantine")}
+
+
+def run_ingest_profiles(spark: SparkSession, tables_dir: str, out_dir: str,
+                        on_error: str = "quarantine") -> dict[str, str]:
+    """Write typed profiles and the quarantined (non-object) messages."""
+    good, bad = decode.split_decoded(
+        _decoded(spark, tables_dir, PROFILE_TOPIC, PROFILE_SCHEMA), on_error)
+    return _write_pair(profiles_from(good), bad.drop("value"), out_dir, "profiles")
+
+
+def run_ingest_countries(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write decoded countries and the malformed lines."""
+    msgs = countries_decoded(spark, tables_dir)
+    bad = msgs.where(~F.col("decodable")).drop("_parts").withColumn(
+        "reason", F.lit("not_two_fields"))
+    return _write_pair(ingest_countries_delimited(spark, tables_dir), bad, out_dir, "countries")
+
+
+def run_ingest_posts(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write typed posts, their normalized form and the undecodable messages."""
+    good, bad = decode.split_decoded(_decoded(spark, tables_dir, POST_TOPIC, POST_SCHEMA))
+    paths = _write_pair(posts_from(good), bad.drop("value"), out_dir, "posts")
+    paths["normalized"] = sinks.write_table(normalize_posts(spark, tables_dir),
+                                            f"{out_dir}/normalized")
+    return paths
+
+
+def run_catalogue_times(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write parsed creation times; messages whose time cannot be read go to quarantine."""
+    parsed = parse_catalogue_times(spark, tables_dir)
+    return _write_pair(parsed.where("valid"), parsed.where(~F.col("valid")), out_dir, "times")
+
+
+def run_season_length_changes(spark: SparkSession, tables_dir: str,
+                              out_dir: str) -> dict[str, str]:
+    """Store the season-length changes; undecodable messages and bad times go to quarantine."""
+    msgs = _decoded(spark, tables_dir, CHANGE_TOPIC, CHANGE_SCHEMA)
+    good, bad = decode.split_decoded(msgs)
+    unreadable = good.where(C.parse_catalogue_time(F.col("value.createdAt")).isNull()) \
+        .withColumn("reason", F.lit("bad_created_at"))
+    return _write_pair(season_changes_from(good).drop("log_time"),
+                       bad.drop("value").unionByName(unreadable.drop("value")),
+                       out_dir, "season_changes")
+
+
+def run_short_watch_sessions(spark: SparkSession, tables_dir: str,
+                             out_dir: str) -> dict[str, str]:
+    """Store the matched watch sessions."""
+    return {"sessions": sinks.write_table(short_watch_sessions(spark, tables_dir),
+                                          f"{out_dir}/sessions")}

@@ -258,3 +258,16 @@ def run_retail_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     paths["rewards"] = sinks.write_table(reward_records_from(stored), f"{out_dir}/rewards")
     paths["high_value"] = sinks.write_table(high_value_from(stored), f"{out_dir}/high_value")
     return paths
+
+
+def run_export_purchases_json(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the JSON messages (key and value columns) and the null-card quarantine."""
+    raw = purchases(spark, tables_dir)
+    return {"messages": sinks.write_table(json_messages_from(raw), f"{out_dir}/messages"),
+            "quarantine": sinks.write_table(invalid_cards(raw), f"{out_dir}/quarantine")}
+
+
+def run_route_purchases(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write coffee and electronics purchases to one folder per route, in one pass."""
+    return {"routes": sinks.write_routes(route_purchases_by_department(spark, tables_dir),
+                                         f"{out_dir}/routes")}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions import columns as C
 from keyline.operators import joins, ranking, scans, tables, ticks, windows
-from keyline.sources import topics
+from keyline.sources import sinks, topics
 
 TOP_K = 5
 # Trades per moving-average window, and the alert threshold on the percent
@@ -487,3 +487,12 @@ def symbol_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("shares_sold", F.lit(0)).cast("bigint").alias("shares_sold"),
                       "vwap", F.coalesce("click_count", F.lit(0)).alias("click_count"),
                       "company_name")
+
+
+def run_industry_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Keep the per-symbol volume table, then write the leaderboard from it."""
+    volume = sinks.write_table(share_volume_by_symbol(spark, tables_dir), f"{out_dir}/volume")
+    top = top_symbols_from(spark.read.parquet(volume))
+    board = ranking.ranked_line(top, ["industry"], "rank", F.col("symbol"),
+                                ranking.grouped_thousands(F.col("total_shares")), "leaderboard")
+    return {"volume": volume, "leaderboard": sinks.write_table(board, f"{out_dir}/leaderboard")}

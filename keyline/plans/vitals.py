@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions import columns as C
 from keyline.operators import joins, scans, windows
-from keyline.sources import topics
+from keyline.sources import sinks, topics
 
 PULSE_TOPIC = "pulse-events"
 TEMP_TOPIC = "body-temp-events"
@@ -136,3 +136,25 @@ def repair_vital_times(spark: SparkSession, tables_dir: str,
         F.coalesce("_valid", "_borrow").alias("event_time"),
         F.col("_valid").isNull().alias("repaired"))
     return out.where(F.col("event_time").isNotNull())
+
+
+def run_high_pulse(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the final high-pulse minutes, the late pulses and the unparsable records."""
+    v = vitals(spark, tables_dir)
+    flagged = flagged_pulses_from(vitals(spark, tables_dir, PULSE_TOPIC))
+    return {
+        "high_pulse": sinks.write_table(high_pulse_from(vitals(spark, tables_dir, PULSE_TOPIC)),
+                                        f"{out_dir}/high_pulse"),
+        "late": sinks.write_table(flagged.where("is_late"), f"{out_dir}/late"),
+        "quarantine": sinks.write_table(unparsable(v), f"{out_dir}/quarantine"),
+    }
+
+
+def run_repair_vital_times(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write repaired vital times; records with no earlier valid time go to quarantine."""
+    repaired = repair_vital_times(spark, tables_dir)
+    df = topics.distinct_records(topics.read_table(spark, tables_dir, "vital_signs"))
+    orphans = df.join(repaired.select(*topics.RECORD_ID), topics.RECORD_ID, "left_anti")
+    return {"vitals": sinks.write_table(repaired, f"{out_dir}/vitals"),
+            "quarantine": sinks.write_table(orphans.withColumn("reason", F.lit("no_time")),
+                                            f"{out_dir}/quarantine")}
