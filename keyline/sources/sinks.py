@@ -1,26 +1,45 @@
-"""Writing results: whole-table replace, routed outputs, key upserts.
-
-Writes replace their target folder, so re-running a job replaces rather than
-duplicates its rows. Routed outputs are one pass with ``partitionBy`` on the
-route label. Upserts merge a batch into a stored table keyed by record id and
-replace the table atomically per run.
+"""Writing results: versioned tables, routed outputs, per-batch appends.
+
+A table written here is a folder of versions: each run writes a new
+``version=<time>-<id>`` folder and never touches earlier ones, and
+:func:`read_latest` reads the newest. So re-running a job replaces the table's
+rows (readers see only the new version) without deleting anything. Routed
+outputs are one pass with ``partitionBy`` on the route label. Streaming jobs
+append per micro-batch under the batch id, so a re-executed batch rewrites its
+own partition instead of adding rows.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION_COL = "version"
+
+
+def new_version() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace the table at ``path`` with ``df`` (Parquet). Returns the path."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` as a new version of the table at ``path``; returns the version folder."""
+    target = f"{path.rstrip('/')}/{VERSION_COL}={new_version()}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+    w.parquet(target)
+    return target
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`write_table`."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max(VERSION_COL)).first()[0]
+    return versions.where(F.col(VERSION_COL) == latest).drop(VERSION_COL)
 
 
 def write_routes(df: DataFrame, path: str, route_col: str = "route") -> str:

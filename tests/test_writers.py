@@ -30,8 +30,9 @@ def test_writer_outputs_are_readable(spark, sf_small, name, fn):
 
 
 def test_rerun_replaces_rows(spark, sf_small):
+    from keyline.sources import sinks
     out = tempfile.mkdtemp(prefix="rerun-")
     first = catalogue.run_country_table(spark, sf_small, out)
     n = spark.read.parquet(first).count()
     catalogue.run_country_table(spark, sf_small, out)
-    assert spark.read.parquet(out).count() == n
+    assert sinks.read_latest(spark, out).count() == n
