@@ -126,17 +126,22 @@ def last_n_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     Each segment collects a sliding frame of ``n`` rows. Its first rows borrow
     a "halo": the last ``n - 1`` values before the segment, gathered from the
-    tails of up to ``n - 1`` earlier segments (each non-empty segment gives at
-    least one value, so that many segments always suffice).
+    tails (last ``n - 1`` values) of up to ``n - 1`` earlier segments; each
+    non-empty segment gives at least one value, so that many always suffice.
     """
     w_seg = _seg_window(keys, order)
     local = (df.withColumn("_v", value)
-             .withColumn("_win", F.collect_list("_v").over(w_seg.rowsBetween(-(n - 1), 0)))
-             .withColumn("_rn", F.row_number().over(w_seg))
-             .withColumn("_cnt", F.count(F.lit(1)).over(
-                 Window.partitionBy(*_cols(keys), F.col(SEG)))))
-    tails = (local.where(F.col("_rn") == F.col("_cnt"))
-             .select(*keys, SEG, F.col("_win").alias("_tail")))
+             .withColumn("_win", F.collect_list("_v").over(w_seg.rowsBetween(-(n - 1), 0))))
+    # Each segment's last n - 1 values: a top-(n - 1) per segment, which Spark
+    # limits map-side (WindowGroupLimit) before the shuffle.
+    newest_first = Window.partitionBy(*_cols(keys), F.col(SEG)).orderBy(
+        *[c.desc() for c in order])
+    last_rows = (df.withColumn("_v", value)
+                 .withColumn("_rk", F.row_number().over(newest_first))
+                 .where(F.col("_rk") <= n - 1))
+    tails = last_rows.groupBy(*keys, SEG).agg(F.transform(F.array_sort(F.collect_list(
+        F.struct((-F.col("_rk")).alias("k"), F.col("_v").alias("v")))), lambda x: x["v"])
+        .alias("_tail"))
     halo = tails.select(
         *keys, SEG,
         F.collect_list("_tail").over(_carry_window(keys).rowsBetween(-(n - 1), -1))
@@ -149,4 +154,4 @@ def last_n_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     F.col("_win"))
     return (res.withColumn(out, F.slice(full, F.greatest(F.size(full) - n + 1, F.lit(1)),
                                         F.lit(n)))
-            .drop("_v", "_win", "_rn", "_cnt", "_halo"))
+            .drop("_v", "_win", "_halo"))
