@@ -103,21 +103,38 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``position`` is a comparable column (usually a struct) that orders rows
     like ``order``; it picks the last value of each segment for the carry-in.
     """
+    return carry_last_many(df, keys, order, {out: value}, position, inclusive)
+
+
+def carry_last_many(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                    values: dict[str, Column], position: Column,
+                    inclusive: bool = True) -> DataFrame:
+    """:func:`carry_last` for several columns at once: one window, one summary, one join."""
     frame_end = 0 if inclusive else -1
     w = _seg_window(keys, order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = (df.withColumn("_v", value).withColumn("_p", position)
-             .withColumn("_local", F.last("_v", ignorenulls=True).over(w)))
+    names = list(values)
+    local = df
+    for i, name in enumerate(names):
+        local = local.withColumn(f"_v{i}", values[name])
+    local = local.withColumn("_p", position)
+    for i in range(len(names)):
+        local = local.withColumn(f"_l{i}", F.last(f"_v{i}", ignorenulls=True).over(w))
     # One summary row per segment, also for segments whose values are all
     # null, so that the carry-in reaches them too.
-    lasts = df.groupBy(*keys, SEG).agg(
-        F.max_by(value, F.when(value.isNotNull(), position)).alias("_seg_last"))
-    carry = lasts.select(
-        *keys, SEG,
-        F.last("_seg_last", ignorenulls=True).over(_carry_window(keys).rowsBetween(
-            Window.unboundedPreceding, -1)).alias("_carry"))
+    lasts = df.withColumn("_p", position)
+    for i, name in enumerate(names):
+        lasts = lasts.withColumn(f"_v{i}", values[name])
+    lasts = lasts.groupBy(*keys, SEG).agg(*[
+        F.max_by(f"_v{i}", F.when(F.col(f"_v{i}").isNotNull(), F.col("_p"))).alias(f"_s{i}")
+        for i in range(len(names))])
+    cw = _carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select(*keys, SEG, *[
+        F.last(f"_s{i}", ignorenulls=True).over(cw).alias(f"_c{i}") for i in range(len(names))])
     res = _join_carry(local, carry, keys)
-    return res.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
-        "_v", "_p", "_local", "_carry")
+    for i, name in enumerate(names):
+        res = res.withColumn(name, F.coalesce(F.col(f"_l{i}"), F.col(f"_c{i}")))
+    drop = ["_p"] + [f"_{k}{i}" for i in range(len(names)) for k in ("v", "l", "c")]
+    return res.drop(*drop)
 
 
 def last_n_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

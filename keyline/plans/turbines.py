@@ -68,11 +68,9 @@ def digital_twins_from(df: DataFrame) -> DataFrame:
     order = [*topics.arrival_order(), F.col("pos")]
     position = F.struct(*topics.arrival_order(), F.col("pos"))
     seg = scans.segmented(inputs, ["turbine_id"], C.bucket_of("log_time", SEGMENT_SECONDS))
-    seg = scans.carry_last(seg, ["turbine_id"], order, F.when(is_desired, _state()), position,
-                           "desired")
-    seg = scans.carry_last(seg, ["turbine_id"], order,
-                           F.when(~F.coalesce(is_desired, F.lit(False)), _state()), position,
-                           "reported")
+    seg = scans.carry_last_many(seg, ["turbine_id"], order, {
+        "desired": F.when(is_desired, _state()),
+        "reported": F.when(~F.coalesce(is_desired, F.lit(False)), _state())}, position)
     return seg.select("topic_partition", "log_offset", "pos", "turbine_id", "log_time",
                       "desired", "reported")
 
