@@ -409,15 +409,25 @@ def trade_counts_with_news(spark: SparkSession, tables_dir: str,
 
 
 def trades_with_ticker_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each trade with the ticker price current when it arrived; no live price, no row."""
+    """Each trade with the ticker price current when it arrived; no live price, no row.
+
+    The price depends only on (symbol, arrival time), so the as-of join runs
+    over the distinct pairs of the raw scan (copies do not change a set, so no
+    de-duplication shuffle there) and the distinct trades pick their price up
+    with an equi-join on (symbol, log_time).
+    """
     trd = trades(spark, tables_dir).select("topic_partition", "log_offset", "log_time",
                                            "symbol", "shares", "share_price")
+    moments = (topics.read_table(spark, tables_dir, "trades")
+               .where(F.col("symbol").isNotNull()).select("symbol", "log_time").distinct())
     ticker = topics.read_table(spark, tables_dir, "ticker_prices")
-    joined = joins.asof_join(trd, ticker, ["symbol"], "log_time", "log_time", topics.ARRIVAL,
-                             ["price"], F.col("price").isNull(), out="_tick")
-    kept = joined.where(F.col("_tick").isNotNull() & ~F.col("_tick.deleted"))
+    prices = joins.asof_join(moments, ticker, ["symbol"], "log_time", "log_time",
+                             topics.ARRIVAL, ["price"], F.col("price").isNull(), out="_tick")
+    live = prices.where(F.col("_tick").isNotNull() & ~F.col("_tick.deleted")).select(
+        "symbol", "log_time", F.col("_tick.price").alias("ticker_price"))
+    kept = trd.join(live, ["symbol", "log_time"])
     return kept.select("topic_partition", "log_offset", "symbol", "shares", "share_price",
-                       F.col("_tick.price").alias("ticker_price"))
+                       "ticker_price")
 
 
 SELF_BEFORE_SECONDS = 30 * 60
