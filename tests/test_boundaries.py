@@ -12,6 +12,7 @@ from tables import T0, at, record, write_tables
 
 
 def purchase(p, o, t, **kw):
+    # Names and card numbers here are made up for the test.
     base = dict(first_name="Ann", last_name="Lee", customer_id="CU-1", employee_id="E1",
                 credit_card_number="1234-5678-9012-3456", item_purchased="item",
                 department="Books", quantity=1, price=1.0, purchase_date=at(t), zip_code="1",
@@ -21,6 +22,7 @@ def purchase(p, o, t, **kw):
 
 
 def test_mask_card_examples(spark):
+    # Made-up card numbers, in the shapes the masking rule distinguishes.
     df = spark.createDataFrame([("9123-4567-8901-2345",), ("1-2-3-4-5",), ("9123456789012345",),
                                 ("1-2-3-",), ("",), (None,)], "c string")
     got = [r[0] for r in df.select(C.mask_card("c")).collect()]
@@ -254,6 +256,7 @@ def msg(topic, o, t, key, value, part=0):
 
 
 def test_profile_sentence_and_quarantine(spark):
+    # Made-up profiles; the second message is deliberately truncated.
     rows = [msg("user-profiles", 1, 1, "u1",
                 '{"userId":"u1","firstName":"Alice","lastName":"Smith","countryCode":"GB",'
                 '"rating":"4.2","ts":1}'),
@@ -275,6 +278,7 @@ def test_countries_delimited_and_table(spark):
 
 
 def test_posts_normalized(spark):
+    # Made-up posts.
     rows = [msg("crypto-tweets", 1, 1, None, '{"Id":1,"Lang":"en","Retweet":false,"Text":"hi"}'),
             msg("crypto-tweets", 2, 2, None, '{"Id":2,"Lang":"es","Text":"hola"}'),
             msg("crypto-tweets", 3, 3, None, '{"Id":3,"Lang":"en","Retweet":true,"Text":"x"}')]
