@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.batches import text_slices
@@ -47,15 +48,15 @@ def features(texts: list[str]) -> np.ndarray:
         if words:
             lines = data.splitlines()
             size = np.log1p(len(words))
-            row[512:] = (size / 5, np.log1p(len(set(words))) / size, len(set(lines)) / len(lines),
-                         sum(map(bytes.__eq__, words, words[1:])) / len(words), np.log1p(len(data) / len(words)))
+            row[512:] = (size, 3 * np.log1p(len(set(words))) / size, 3 * len(set(lines)) / len(lines),
+                         3 * sum(map(bytes.__eq__, words, words[1:])) / len(words), 3 * np.log1p(len(data) / len(words)))
     return out
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """Weights (the last one constant) of the linear model with the least non-negative unbiased risk."""
     both = np.concatenate([positive, unlabelled])
-    centre, spread = both.mean(axis=0), both.std(axis=0) + 0.05
+    centre, spread = both.mean(axis=0), both.std(axis=0) + 0.5  # rare traits must not outweigh all others
     positive, unlabelled = ((np.c_[(x - centre) / spread, np.ones(len(x))]).astype(np.float32) for x in (positive, unlabelled))
     weights = np.zeros(positive.shape[1], np.float32)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -106,20 +107,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return fit(data[good], data[drawn], min(float(prior), 0.99))
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score whole texts: (key, score from 0 to 1, higher for better text); without weights all score 0.5.
+def quality_score(weights: np.ndarray | None, text: str = "text") -> Column:
+    """A column from 0 to 1, higher for better text; without weights it is 0.5.
 
-    Every row gives one row. A null text counts as empty, and empty texts are
-    scored like others. Only the text enters the score.
+    Only the whole text enters the score. A null text counts as empty, and empty
+    texts are scored like others.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            value = np.zeros(len(texts)) if weights is None else features(texts) @ weights[:-1] + weights[-1]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))], [key, "score"])
+    @F.pandas_udf("double")
+    def score(column: pd.Series) -> pd.Series:
+        texts = [t or "" for t in column]
+        value = np.concatenate([features(texts[i : i + 500]) @ weights[:-1] for i in range(0, len(texts), 500)] or [[]]) + weights[-1]
+        return pd.Series(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(rows, f"`{key}` {kind}, score double")
+    return F.lit(0.5) if weights is None else score(text)
 
 
 def held_out(key: str = "doc_id"):
@@ -131,5 +132,5 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside the held-out third."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out())
-    scores = score_quality(docs, learn_quality(docs.where(~held_out()), labels))
+    scores = docs.select("doc_id", quality_score(learn_quality(docs.where(~held_out()), labels)).alias("score"))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
