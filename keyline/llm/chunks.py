@@ -24,7 +24,7 @@ class ChunkTable:
     ``special`` are strings that the tokenizer cuts out of a text before anything else.
     """
 
-    def __init__(self, solve: Callable[[list[str]], list[Any]], special: tuple[str, ...] = (), limit: int = 1_500_000):
+    def __init__(self, solve: Callable[[list[str]], list[Any]], special: tuple[str, ...] = (), limit: int = 1_000_000):
         self._solve, self._limit = solve, limit
         self._values: dict[str, Any] = {}
         # A cut before a single space is exact unless white space goes on behind that space.

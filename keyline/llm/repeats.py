@@ -76,6 +76,7 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 
     every = docs.select("id", "text").mapInArrow(anchors, "anchor bigint, id bigint, place int")
     shared = every.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor", (F.col("places") > FREQUENT).alias("frequent"))
+    shared = shared.checkpoint()  # Spark splits a frequent anchor's places only if both sides are shuffled for the join itself
     return every.join(shared, "anchor").groupBy("id").agg(
         F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("frequent"), F.col("place"))).alias("frequent"))
 

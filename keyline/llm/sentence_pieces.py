@@ -29,7 +29,7 @@ class WordSegmenter:
     is refused.
     """
 
-    def __init__(self, model: bytes, limit: int = 1_500_000):
+    def __init__(self, model: bytes, limit: int = 1_000_000):
         self.processor = SentencePieceProcessor(model_proto=model)
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         if any(MARK in piece.lstrip(MARK) for piece in pieces):

@@ -73,7 +73,7 @@ class MergeCounter:
         return left
 
     def _count_chunks(self, chunks: list[str]) -> list[int]:
-        if len(self._known) > 1_000_000:
+        if len(self._known) > 500_000:
             self._known = {}
         known, out = self._known, []
         for chunk in chunks:
