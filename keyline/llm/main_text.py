@@ -29,7 +29,7 @@ class _Site:
     """The template of a host, and checksums of the pages in it.
 
     Copies of an article teach nothing about the template, so only pages with
-    different longest blocks count. A node's text can only lose its constancy, so
+    different text outside page furniture count. A node's text can only lose its constancy, so
     after a few hundred different pages a task stops aligning more of them.
     """
 
@@ -59,7 +59,9 @@ def host_constants(pages: DataFrame) -> DataFrame:
                 if len(site.pages) < 256:
                     root, blocks = parse(html)
                     if blocks:
-                        site.add(page_template(fold(root), blocks), {crc32(max(blocks, key=len).encode())})
+                        root = fold(root)
+                        article = "\n".join([blocks[i] for i in article_blocks(root, blocks, set())])
+                        site.add(page_template(root, blocks), {crc32(article.encode())})
                     elif not site.template:
                         del sites[host]
             if len(sites) > _OPEN_HOSTS:

@@ -185,14 +185,18 @@ def constants(template: Template, least: int, path: str = "") -> list[int]:
 
 
 def article_blocks(node: Node, blocks: list[str], fixed: set[int]) -> list[int]:
-    """Places of the blocks in varying slots outside page furniture; if an article element has any, only those."""
+    """Places of the blocks in varying slots outside page furniture.
+
+    If an article element has any text, only its blocks count, and all of them: the
+    element itself marks the content, even where a site repeats an article.
+    """
     found: list[tuple[int, bool]] = []
 
     def walk(node: Node, path: str, main: bool) -> None:
         if node.furniture:
             return
         path, main = path + "/" + node.name, main or node.main
-        if node.blocks and not (fixed and crc32(path.encode()) << 31 ^ crc32("\n".join([blocks[i] for i in node.blocks]).encode()) in fixed):
+        if node.blocks and not (fixed and not main and crc32(path.encode()) << 31 ^ crc32("\n".join([blocks[i] for i in node.blocks]).encode()) in fixed):
             found.extend((i, main) for i in node.blocks)
         for child in node.children:
             walk(child, path, main)

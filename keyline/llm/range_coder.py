@@ -27,7 +27,7 @@ import numpy as np
 BLOCK_IDS = 2048
 MAX_ID = 65_535
 
-_HEADER = struct.Struct("<4sI")  # magic, number of blocks
+_HEADER = "<4sI"  # magic, number of blocks
 _BLOCK = np.dtype([("ids", "<u4"), ("words", "<u4"), ("crc32", "<u4")])
 _MAGIC = b"TIDS"
 
@@ -40,7 +40,7 @@ _TOP, _LEAST = np.uint64(1 << 48), np.uint64(1 << 32)  # the interval stays at l
 _SHIFTS = np.repeat([5, 6, 8, 10], [16, 8, 12, 60]).astype(np.int64)
 _STARTS = np.concatenate([[0], np.cumsum(1 << _SHIFTS)[:-1]])
 _RANGES = len(_SHIFTS)
-_RANGE_OF = np.repeat(np.arange(_RANGES), 1 << _SHIFTS)
+_RANGE_OF = np.repeat(np.arange(_RANGES, dtype=np.uint8), 1 << _SHIFTS)
 # Where a block's frequencies drift when range b occurs: all room but one unit each goes to b.
 _DRIFT = np.where(np.arange(_RANGES + 1) <= np.arange(_RANGES)[:, None], 0, (1 << _FREQ) - _RANGES) + np.arange(_RANGES + 1)
 _DRIFT = _DRIFT.astype(np.int16)
@@ -168,16 +168,16 @@ def encode(ids: np.ndarray) -> bytes:
             filled += 1
             low <<= np.uint64(16)
     table["words"] = filled
-    return b"".join([_HEADER.pack(_MAGIC, blocks), table.tobytes(), *(out[i, :k].tobytes() for i, k in enumerate(filled))])
+    return b"".join([struct.pack(_HEADER, _MAGIC, blocks), table.tobytes(), *(out[i, :k].tobytes() for i, k in enumerate(filled))])
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids that ``encode`` coded; damaged data is an error."""
-    magic, blocks = _HEADER.unpack_from(data)
+    magic, blocks = struct.unpack_from(_HEADER, data)
     if magic != _MAGIC:
         raise ValueError("not coded token ids")
-    table = np.frombuffer(data, _BLOCK, blocks, _HEADER.size)
-    words = np.frombuffer(data, "<u2", -1, _HEADER.size + table.nbytes).astype(np.uint64)
+    table = np.frombuffer(data, _BLOCK, blocks, struct.calcsize(_HEADER))
+    words = np.frombuffer(data, "<u2", -1, struct.calcsize(_HEADER) + table.nbytes).astype(np.uint64)
     words = np.append(words, np.zeros(8, np.uint64))
     at = np.concatenate([[0], np.cumsum(table["words"], dtype=np.int64)[:-1]]) if blocks else np.zeros(0, np.int64)
     code = np.zeros(blocks, np.uint64)
