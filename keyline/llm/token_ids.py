@@ -27,7 +27,7 @@ class IdEncoder:
         self._break = token.content
         special = tuple(t.content for t in added.values())
         self._has_special = lambda chunk: any(s in chunk for s in special)
-        self._table = ChunkTable(self._solve, special)
+        self._table = ChunkTable(self._solve, special, limit=1_500_000)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
