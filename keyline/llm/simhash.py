@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from keyline.llm.batches import text_slices
 from keyline.llm.components import components, local_forest
 
-RANGE_FINGERPRINTS = 16_384
+#: Fingerprints of one range. Larger ranges mean fewer visits between ranges.
+RANGE_FINGERPRINTS = 50_000
+_OPEN_LINKS = 2_000_000
 _FAN_OUT = 8
 _ALL = np.uint64(2**64 - 1)
 
@@ -99,8 +101,7 @@ def near_fingerprints(prints: DataFrame, most: int, ranges: int | None = None) -
     The edges join exactly the heads that chains of links connect; links that add
     no connection within a range are left out.
     """
-    spark = prints.sparkSession
-    ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(prints.count() / RANGE_FINGERPRINTS))
+    ranges = ranges or max(1, math.ceil(prints.count() / RANGE_FINGERPRINTS))
     dealt = (prints.repartitionByRange(ranges, _gray_rank(F.col("bits"))).select("bits", "head", F.spark_partition_id().alias("home"))
              .checkpoint())
     nodes = dealt.groupBy("home").agg(F.bit_and("bits").alias("ones"), F.bit_or("bits").alias("any")).orderBy("home").collect()
@@ -129,12 +130,17 @@ def near_fingerprints(prints: DataFrame, most: int, ranges: int | None = None) -
             rank = rank ^ (rank >> np.uint64(shift))
         members = members[np.argsort(rank)]
         index = GrayIndex(bits[members], np.full(len(members), _ALL))
-        label = np.arange(len(bits))
+        every = label = np.arange(len(bits))
+        links, waiting = [], 0
         for first in range(0, len(bits), 1024):
             query, found = index.search(bits[first : first + 1024], most)
-            near = local_forest(np.concatenate([query + first, np.arange(len(bits))]), np.concatenate([members[found], label]), len(bits))
-            label = near
-        tied = np.flatnonzero(label != np.arange(len(bits)))
+            pairs = np.stack([query + first, members[found]])
+            links.append(pairs[:, pairs[0] != pairs[1]])
+            waiting += links[-1].shape[1]
+            if waiting > _OPEN_LINKS or first + 1024 >= len(bits):
+                label = local_forest(*np.concatenate([*links, np.stack([every, label])], axis=1), len(bits))
+                links, waiting = [], 0
+        tied = np.flatnonzero(label != every)
         return pa.table({"a": head[tied], "b": head[label[tied]]})
 
     visits = dealt.mapInArrow(visit, "bits bigint, head bigint, member boolean, home int")

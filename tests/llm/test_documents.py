@@ -94,6 +94,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_links_between_ranges_are_found(spark):
+    """Invented fingerprints: chains of two-bit steps that cross the borders of small ranges."""
+    rng = random.Random(9)
+    bits = {rng.getrandbits(64) for _ in range(60)}
+    for start in list(bits)[:20]:
+        for _ in range(4):
+            start ^= 1 << rng.randrange(64) | 1 << rng.randrange(64)
+            bits.add(start)
+    prints = {b: [i] for i, b in enumerate(sorted(bits))}
+    rows = spark.createDataFrame([(b - 2**64 if b >> 63 else b, i) for b, (i,) in prints.items()], "bits bigint, head bigint")
+    found = dict(components(simhash.near_fingerprints(rows, 2, ranges=7)).collect())
+    assert {i: found.get(i, i) for (i,) in prints.values()} == brute_components(prints, 2)
+
+
 def test_gray_index_finds_all_near_patterns():
     rng = np.random.default_rng(4)
     bits = rng.integers(0, 2**63, 300, dtype=np.uint64)
