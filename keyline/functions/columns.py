@@ -28,7 +28,7 @@ RATING_TOP_BAND = "Excellent"
 CATALOGUE_TIME_PATTERN = "MMM d, yyyy, h:mm:ss a"
 
 # ISO-8601 UTC instants as the vital and turbine topics send them.
-ISO_UTC_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)$"
+ISO_UTC_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)\z"
 
 
 def col(c: str | Column) -> Column:

@@ -66,13 +66,17 @@ def _decoded(spark: SparkSession, tables_dir: str, topic, schema) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles
 
+# A JSON number, bare or quoted; casts alone would also take texts such as "4.2d" or "NaN".
+NUMBER_TEXT = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+
+
 def profiles_from(msgs: DataFrame) -> DataFrame:
     v = F.col("value")
     return msgs.select(
         "topic_partition", "log_offset",
         v.userId.alias("user_id"), v.firstName.alias("first_name"),
         v.lastName.alias("last_name"), v.countryCode.alias("country_code"),
-        v.rating.try_cast("double").alias("rating"), v.ts.alias("ts"),
+        F.when(v.rating.rlike(NUMBER_TEXT), v.rating.try_cast("double")).alias("rating"), v.ts.alias("ts"),
         F.timestamp_millis(v.ts).alias("event_time"))
 
 

@@ -243,16 +243,16 @@ def export_purchases_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_retail_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write masked purchases, patterns, rewards, high-value rows and quarantine.
 
-    The input is read once: the masked table is written first and the other
-    outputs are derived from that stored table, which also cuts the lineage.
-    Masking is idempotent, so deriving the high-value rows from masked cards
+    The input is read once and kept for the first two outputs; the others are
+    derived from the stored masked table, which also cuts the lineage. Masking is idempotent, so deriving the high-value rows from masked cards
     gives the same text.
     """
-    raw = purchases(spark, tables_dir)
+    raw = purchases(spark, tables_dir).persist()
     paths = {
         "quarantine": sinks.write_table(invalid_cards(raw), f"{out_dir}/quarantine"),
         "masked": sinks.write_table(masked_from(raw), f"{out_dir}/masked"),
     }
+    raw.unpersist()
     stored = spark.read.parquet(paths["masked"])
     paths["patterns"] = sinks.write_table(patterns_from(stored), f"{out_dir}/patterns")
     paths["rewards"] = sinks.write_table(reward_records_from(stored), f"{out_dir}/rewards")

@@ -49,7 +49,7 @@ def rules():
     """The topic's schema rules as (name, failing condition), in checking order."""
     return [
         ("null_symbol", F.col("symbol").isNull()),
-        ("symbol_format", F.col("symbol").isNotNull() & ~F.col("symbol").rlike("^[A-Z]{4}$")),
+        ("symbol_format", F.col("symbol").isNotNull() & ~F.col("symbol").rlike(r"^[A-Z]{4}\z")),
         ("null_price", F.col("share_price").isNull()),
         ("bad_shares", F.col("shares") < 1),
         ("null_time", F.col("transaction_timestamp").isNull()),

@@ -167,7 +167,7 @@ def performance_from(seg: DataFrame, n: int = LOOKBACK) -> DataFrame:
     prev_n = F.slice("_hist", 1, n)
 
     def diff(field: str, current: Column) -> Column:
-        return F.when(size == n + 1, (current / mean_of(prev_n, field) - 1) * 100).otherwise(0.0)
+        return F.when(size == n + 1, (F.try_divide(current, mean_of(prev_n, field)) - 1) * 100).otherwise(0.0)
 
     return (hist
             .withColumn("current_average_price",
@@ -362,8 +362,8 @@ def trade_counts_with_names(spark: SparkSession, tables_dir: str,
     companies = company_lookup_table(spark, tables_dir).select("symbol", "company_name")
     names = customer_names(spark, tables_dir).select(
         "customer_id", F.col("full_name").alias("customer_name"))
-    out = joins.lookup_join(counts, companies, ["symbol"])
-    out = joins.lookup_join(out, names, ["customer_id"])
+    out = counts.join(companies, "symbol", "left")
+    out = out.join(names, "customer_id", "left")
     return out.select(*keys, "window_start", "window_end", "summary_count", "company_name",
                       "customer_name")
 
@@ -491,7 +491,7 @@ def symbol_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("click_count"))
     both = t.join(c, ["symbol", "day"], "full_outer")
     companies = company_lookup_table(spark, tables_dir).select("symbol", "company_name")
-    out = joins.lookup_join(both, companies, ["symbol"])
+    out = both.join(companies, "symbol", "left")
     return out.select("symbol", "day", F.coalesce("trade_count", F.lit(0)).alias("trade_count"),
                       F.coalesce("shares_bought", F.lit(0)).cast("bigint").alias("shares_bought"),
                       F.coalesce("shares_sold", F.lit(0)).cast("bigint").alias("shares_sold"),

@@ -52,14 +52,13 @@ def prepare(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The cluster's shared folder for job state, from the session's settings.
 
-    ``spark.checkpoint.dir`` names it. A session without one falls back to a
-    folder under the SQL warehouse, which is shared storage wherever tables are
-    kept; with ``required=False`` only the checkpoint setting is consulted.
+    ``spark.checkpoint.dir`` names it. A session without one is an error, unless
+    ``required`` is false.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path or not required:
-        return path
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keyline_work"
+    if required and not path:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return path
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -11,7 +11,7 @@ own partition instead of adding rows.
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -22,7 +22,9 @@ VERSION_COL = "version"
 
 
 def new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    """Sorts by time to the microsecond."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return now.strftime("%Y%m%dT%H%M%S.%f") + "-" + uuid.uuid4().hex[:12]
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -36,10 +38,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written by :func:`write_table`."""
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max(VERSION_COL)).first()[0]
-    return versions.where(F.col(VERSION_COL) == latest).drop(VERSION_COL)
+    """The newest version of a table written by :func:`write_table`, also when it has no rows."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done = hadoop.Path(f"{path.rstrip('/')}/{VERSION_COL}=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    latest = max(f.getPath().getParent().getName() for f in found).partition("=")[2]
+    return spark.read.parquet(path).where(F.col(VERSION_COL) == latest).drop(VERSION_COL)
 
 
 def write_routes(df: DataFrame, path: str, route_col: str = "route") -> str:

@@ -1,15 +1,10 @@
 """One-minute trade counts with names, as a streaming job.
 
-Trades stream in; copies are dropped within the watermark; counts per
-(customer, symbol, industry, minute) are kept as streaming state and every
-changed window is emitted in update mode. Each micro-batch writes its changed
-windows under its batch id, and the window table is the latest row per window,
-so a re-executed batch writes the same rows and the table holds every window
-after all input, including the newest ones the watermark has not closed yet.
-Trades may arrive up to 3 hours after their transaction time, so the watermark,
-which bounds the state, trails by that much. Company and customer names are
-looked up when the table is read (lookups are checked in size before a
-broadcast).
+Each micro-batch counts the records that no earlier one held, per customer,
+symbol, industry and minute, and stores its counts under its batch id. The window
+table sums them, so a trade counts once and however late it arrives, and a
+re-executed batch writes the same rows. Company and customer names are looked up
+when the table is read.
 """
 
 from __future__ import annotations
@@ -17,23 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators import joins
 from keyline.plans import trading
-from keyline.sources import sinks, topics
-from keyline.streaming.runner import StreamPaths, new_paths, run_to_end, topic_stream
+from keyline.sources import sinks
+from keyline.streaming.runner import StreamPaths, new_paths, new_records, run_to_end, topic_stream
 
-# Trades arrive up to 3 hours after their transaction time.
-TRADE_LATENESS = "3 hours"
 WINDOW_KEY = ["customer_id", "symbol", "industry", "window_start"]
 
 
-def window_counts_stream(trades: DataFrame, lateness: str = TRADE_LATENESS) -> DataFrame:
-    """Streaming transformation: running one-minute counts per customer, symbol and industry."""
+def window_counts(trades: DataFrame) -> DataFrame:
+    """One-minute counts per customer, symbol and industry."""
     keys = ["customer_id", "symbol", "industry"]
-    valid = (trades.where(F.col("symbol").isNotNull() &
-                          F.col("transaction_timestamp").isNotNull())
-             .withWatermark("transaction_timestamp", lateness)
-             .dropDuplicatesWithinWatermark(topics.RECORD_ID))
+    valid = trades.where(F.col("symbol").isNotNull() & F.col("transaction_timestamp").isNotNull())
     return (valid.groupBy(*keys, F.window("transaction_timestamp", "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("summary_count"))
             .select(*keys, F.col("w.start").alias("window_start"),
@@ -41,11 +30,9 @@ def window_counts_stream(trades: DataFrame, lateness: str = TRADE_LATENESS) -> D
 
 
 def stored_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The window table: for each window, its row from the latest batch that changed it."""
+    """The window table: each window's counts from all micro-batches, summed."""
     rows = spark.read.parquet(paths.output("counts"))
-    latest = rows.groupBy(WINDOW_KEY).agg(
-        F.max_by(F.struct("window_end", "summary_count"), "batch_id").alias("r"))
-    return latest.select(*WINDOW_KEY, "r.window_end", "r.summary_count")
+    return rows.groupBy(*WINDOW_KEY, "window_end").agg(F.sum("summary_count").alias("summary_count"))
 
 
 def run_trade_counts_with_names_stream(spark: SparkSession, source_dir: str, tables_dir: str,
@@ -55,17 +42,18 @@ def run_trade_counts_with_names_stream(spark: SparkSession, source_dir: str, tab
     src = topic_stream(spark, source_dir, "trades", file_glob)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, paths.output("counts"), batch_id)
+        counts = window_counts(new_records(batch, paths, batch_id))
+        sinks.append_batch(counts, paths.output("counts"), batch_id)
 
-    q = (window_counts_stream(src).writeStream.outputMode("update").foreachBatch(write)
+    q = (src.writeStream.foreachBatch(write)
          .option("checkpointLocation", paths.checkpoint("counts"))
          .trigger(availableNow=True).start())
     run_to_end(q)
     companies = trading.company_lookup_table(spark, tables_dir).select("symbol", "company_name")
     names = trading.customer_names(spark, tables_dir).select(
         "customer_id", F.col("full_name").alias("customer_name"))
-    out = joins.lookup_join(stored_counts(spark, paths), companies, ["symbol"])
-    out = joins.lookup_join(out, names, ["customer_id"])
+    out = stored_counts(spark, paths).join(companies, "symbol", "left")
+    out = out.join(names, "customer_id", "left")
     return out.select(*WINDOW_KEY[:3], "window_start", "window_end",
                       F.col("summary_count").cast("bigint").alias("summary_count"),
                       "company_name", "customer_name")
