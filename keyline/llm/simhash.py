@@ -102,8 +102,16 @@ def near_fingerprints(prints: DataFrame, most: int, ranges: int | None = None) -
     no connection within a range are left out.
     """
     ranges = ranges or max(1, math.ceil(prints.count() / RANGE_FINGERPRINTS))
-    dealt = (prints.repartitionByRange(ranges, _gray_rank(F.col("bits"))).select("bits", "head", F.spark_partition_id().alias("home"))
-             .checkpoint())
+    ranked = prints.select("bits", "head", _gray_rank(F.col("bits")).alias("rank"))
+    shares = [i / ranges for i in range(1, ranges)]
+    borders = ranked.agg(F.percentile_approx("rank", shares, 100 * ranges + 10_000)).first()[0] if shares else None
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home = np.searchsorted(np.array(borders or [], np.int64), batch["rank"].to_numpy()).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["bits"], batch["head"], pa.array(home)], ["bits", "head", "home"])
+
+    dealt = ranked.mapInArrow(deal, "bits bigint, head bigint, home int")
     nodes = dealt.groupBy("home").agg(F.bit_and("bits").alias("ones"), F.bit_or("bits").alias("any")).orderBy("home").collect()
     homes = np.array([n.home for n in nodes], np.int32)
     ones, some = (np.array([n[i] for n in nodes], np.int64).view(np.uint64) for i in (1, 2))
