@@ -1,14 +1,14 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Their trees are aligned with each other:
-nodes whose text stays the same belong to the template, varying slots hold
-content. Each task aligns the pages it reads into one template per host; these
-partial templates then merge, so a host of any size costs each task one template.
+Pages of one host share a template. Their trees are matched with each other, and
+each slot of the common tree is judged by all pages of the host: text that most
+of them repeat there belongs to the template, the rest is content. The counts are
+plain aggregates, so the result does not depend on the order of pages, and a host
+of any size is spread over all tasks.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -17,76 +17,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.batches import text_slices
-from keyline.llm.page_tree import article_blocks, constants, fold, merge, page_template, parse
+from keyline.llm.page_tree import article_blocks, parse, slots, text_key
 from keyline.session import job_dir
 
-#: Different pages on which a node's text must stay the same to count as template.
+#: Different articles beside which a text must stand in its slot to count as template.
 LEAST_PAGES = 4
-_OPEN_HOSTS = 5000
+#: Share of the articles with text in a slot that must repeat a template text there.
+LEAST_SHARE = 0.5
 
 
-class _Site:
-    """The template of a host, and checksums of the pages in it.
+def host_constants(pages: DataFrame) -> DataFrame:
+    """Template texts of each host that has any: (host, fixed), from (host, html) rows.
 
-    Copies of an article teach nothing about the template, so only pages with
-    different text outside page furniture count. A node's text can only lose its constancy, so
-    after a few hundred different pages a task stops aligning more of them.
+    Copies of an article teach nothing about the template, so pages with the same
+    text outside page furniture count once.
     """
 
-    def __init__(self):
-        self.template, self.pages = None, set()
-
-    def add(self, template: list, pages: set[int]) -> None:
-        if not pages <= self.pages and len(self.pages) < 256:
-            self.template = merge(self.template, template) if self.template else template
-            self.pages |= pages
-
-
-def host_constants(pages: DataFrame) -> DataFrame:
-    """Template text of each host that has any: (host, fixed), from (host, html) rows."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sites: dict[str, _Site] = {}
-
-        def close() -> pa.RecordBatch:
-            rows = [(host, json.dumps([site.template, list(site.pages)])) for host, site in sites.items()]
-            sites.clear()
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["host", "site"])
-
-        for batch, texts in text_slices(batches):
-            for host, html in zip(batch.column(0).to_pylist(), texts):
-                site = sites.setdefault(host, _Site())
-                if len(site.pages) < 256:
-                    root, blocks = parse(html)
-                    if blocks:
-                        root = fold(root)
-                        article = "\n".join([blocks[i] for i in article_blocks(root, blocks, set())])
-                        site.add(page_template(root, blocks), {crc32(article.encode())})
-                    elif not site.template:
-                        del sites[host]
-            if len(sites) > _OPEN_HOSTS:
-                yield close()
-        yield close()
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def fixed(host: str, site: _Site) -> Iterator[pa.RecordBatch]:
-            if len(site.pages) >= LEAST_PAGES and (keys := constants(site.template, LEAST_PAGES)):
-                yield pa.RecordBatch.from_arrays([pa.array([host]), pa.array([keys], pa.list_(pa.int64()))], ["host", "fixed"])
-
-        last, site = None, _Site()
-        for batch in batches:
-            for host, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if host != last:
-                    if last is not None:
-                        yield from fixed(last, site)
-                    last, site = host, _Site()
-                template, seen = json.loads(data)
-                site.add(template, set(seen))
-        if last is not None:
-            yield from fixed(last, site)
-
-    parts = pages.where("host is not null").mapInArrow(partial, "host string, site string")
-    return parts.repartition("host").sortWithinPartitions("host").mapInArrow(whole, "host string, fixed array<bigint>")
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in text_slices(batches):
+            rows: dict[tuple, None] = {}
+            for host, html in zip(batch.column(0).to_pylist(), found):
+                root, blocks = parse(html)
+                article = crc32("\n".join([blocks[i] for i in article_blocks(root, blocks, set())]).encode("utf-8", "surrogatepass"))
+                for slot, _, i in slots(root):
+                    rows[host, slot, None, article] = rows[host, slot, text_key(slot, blocks[i]), article] = None
+            columns = zip(*rows) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 3))],
+                                             ["host", "slot", "text", "article"])
+
+    rows = pages.where("host is not null").mapInArrow(texts, "host string, slot bigint, text bigint, article bigint")
+    # A row without a text counts all articles of its slot.
+    counts = rows.distinct().groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("text").isNull() | (F.col("n") >= LEAST_PAGES))
+    by_slot = counts.groupBy("host", "slot").agg(
+        F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("articles"),
+        F.collect_list(F.when(F.col("text").isNotNull(), F.struct("text", "n"))).alias("texts"))
+    fixed = by_slot.select("host", F.explode("texts").alias("t"), "articles").where(F.col("t.n") >= F.col("articles") * LEAST_SHARE)
+    return fixed.groupBy("host").agg(F.collect_list("t.text").alias("fixed"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -109,7 +75,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
             out = []
             for html, keys in zip(found, batch.column(2).to_pylist()):
                 root, blocks = parse(html)
-                out.append("\n".join([blocks[i] for i in article_blocks(fold(root), blocks, set(keys or ()))]))
+                out.append("\n".join([blocks[i] for i in article_blocks(root, blocks, set(keys or ()))]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string())], [key, url, "text"])
 
     kinds = {name: pages.schema[name].dataType.simpleString() for name in (key, url)}

@@ -1,4 +1,4 @@
-"""Page trees, and templates induced from pages of one site by simple tree matching."""
+"""Page trees, and the slots in which pages of one site hold their text."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ _WORD = re.compile(r"[a-z]+")
 
 @dataclass(slots=True)
 class Node:
-    """An element; runs of like siblings fold into one node."""
+    """An element of a page."""
 
     name: str
     furniture: bool = False
@@ -117,90 +117,34 @@ def parse(html: str) -> tuple[Node, list[str]]:
     return root, blocks
 
 
-def fold(node: Node) -> Node:
-    """Fold each run of like-named siblings into one node that holds all their blocks and children."""
-    folded: list[Node] = []
-    for child in node.children:
-        if folded and folded[-1].name == child.name:
-            folded[-1].blocks += child.blocks
-            folded[-1].children += child.children
-        else:
-            folded.append(Node(child.name, child.furniture, child.main, list(child.blocks), list(child.children)))
-    return Node(node.name, node.furniture, node.main, node.blocks, [fold(child) for child in folded])
-
-
-#: A template node: [name, checksum of its text or None if it varies, pages it was seen on, children].
-Template = list
-
-
-def page_template(node: Node, blocks: list[str]) -> Template:
-    """The template of a single folded page."""
-    text = crc32("\n".join([blocks[i] for i in node.blocks]).encode()) if node.blocks else None
-    return [node.name, text, 1, [page_template(child, blocks) for child in node.children]]
-
-
-def _match(a: Template, b: Template) -> tuple[int, list]:
-    """Simple tree matching: size of the largest common top-down tree, and the matched children."""
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[3], b[3]
-    if [n[0] for n in left] == [n[0] for n in right]:
-        return 1 + sum(_match(x, y)[0] for x, y in zip(left, right)), list(zip(range(len(left)), range(len(right))))
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    pair = {}
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            pair[i, j] = size = _match(x, y)[0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-    i, j, matched = len(left), len(right), []
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matched.append((i, j))
-    return 1 + best[-1][-1], matched[::-1]
-
-
-def merge(a: Template, b: Template) -> Template:
-    """Align two templates of one site; text that differs between aligned nodes becomes a varying slot."""
-    _, matched = _match(a, b)
-    children, i, j = [], 0, 0
-    for x, y in [*matched, (len(a[3]), len(b[3]))]:
-        children += a[3][i:x] + b[3][j:y]
-        if x < len(a[3]) and y < len(b[3]):
-            children.append(merge(a[3][x], b[3][y]))
-        i, j = x + 1, y + 1
-    return [a[0], a[1] if a[1] == b[1] else None, a[2] + b[2], children]
-
-
-def constants(template: Template, least: int, path: str = "") -> list[int]:
-    """Keys of the nodes whose text stayed the same on at least ``least`` pages."""
-    name, text, pages, children = template
-    path += "/" + name
-    own = [crc32(path.encode()) << 31 ^ text] if text is not None and pages >= least else []
-    return own + [key for child in children for key in constants(child, least, path)]
-
-
-def article_blocks(node: Node, blocks: list[str], fixed: set[int]) -> list[int]:
-    """Places of the blocks in varying slots outside page furniture.
+def slots(root: Node) -> list[tuple[int, bool, int]]:
+    """Where each block outside page furniture stands: (slot, in an article element, place of the block).
+
+    Trees are matched from the root down: elements whose names agree all the way
+    share a slot, on one page and on all pages of a site.
+    """
+    found, todo = [], [(root, 0, False)]
+    while todo:
+        node, above, main = todo.pop()
+        if node.furniture:
+            continue
+        slot, main = crc32(f"/{node.name}".encode(), above), main or node.main
+        found += [(slot, main, i) for i in node.blocks]
+        todo += [(child, slot, main) for child in node.children]
+    return found
+
+
+def text_key(slot: int, block: str) -> int:
+    """Key of a text in a slot."""
+    return slot << 31 ^ crc32(block.encode("utf-8", "surrogatepass"))
+
+
+def article_blocks(root: Node, blocks: list[str], fixed: set[int]) -> list[int]:
+    """Places of the article's blocks, given the keys of the site's template texts.
 
     If an article element has any text, only its blocks count, and all of them: the
     element itself marks the content, even where a site repeats an article.
     """
-    found: list[tuple[int, bool]] = []
-
-    def walk(node: Node, path: str, main: bool) -> None:
-        if node.furniture:
-            return
-        path, main = path + "/" + node.name, main or node.main
-        if node.blocks and not (fixed and not main and crc32(path.encode()) << 31 ^ crc32("\n".join([blocks[i] for i in node.blocks]).encode()) in fixed):
-            found.extend((i, main) for i in node.blocks)
-        for child in node.children:
-            walk(child, path, main)
-
-    walk(node, "", False)
+    found = [(i, main) for slot, main, i in slots(root) if main or not fixed or text_key(slot, blocks[i]) not in fixed]
     any_main = any(main for _, main in found)
     return sorted(i for i, main in found if main or not any_main)

@@ -166,3 +166,11 @@ def test_articles_and_broken_markup(spark):
     rows = spark.createDataFrame([(i, "http://h.example/", p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
     text = [r.text for r in main_text.extract_main_text(rows).orderBy("page_id").collect()]
     assert text == ["A\none two\nx\ny", "a\nb < c d", "a"]
+
+
+def test_every_page_of_a_host_teaches_its_template(spark):
+    """Invented site: the notice stands only in a section that comes after 400 other pages."""
+    pages = [(n, "http://big.example/", f"<h1>Story {n}</h1>" + "<div class=x>Reader service</div>" * (n >= 400)) for n in range(420)]
+    rows = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    text = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
+    assert text == {n: f"Story {n}" for n in range(420)}
