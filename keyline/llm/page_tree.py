@@ -142,9 +142,9 @@ def text_key(slot: int, block: str) -> int:
 def article_blocks(root: Node, blocks: list[str], fixed: set[int]) -> list[int]:
     """Places of the article's blocks, given the keys of the site's template texts.
 
-    If an article element has any text, only its blocks count, and all of them: the
-    element itself marks the content, even where a site repeats an article.
+    Template texts count nowhere. If an article element has other text, only its
+    blocks count.
     """
-    found = [(i, main) for slot, main, i in slots(root) if main or not fixed or text_key(slot, blocks[i]) not in fixed]
+    found = [(i, main) for slot, main, i in slots(root) if not fixed or text_key(slot, blocks[i]) not in fixed]
     any_main = any(main for _, main in found)
     return sorted(i for i, main in found if main or not any_main)

@@ -174,3 +174,11 @@ def test_every_page_of_a_host_teaches_its_template(spark):
     rows = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
     text = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
     assert text == {n: f"Story {n}" for n in range(420)}
+
+
+def test_template_text_inside_articles_is_left_out(spark):
+    """Invented site whose articles all end in the same plain line."""
+    pages = [(n, "http://a.example/", f"<main><article><h1>Story {n}</h1><p>Text {n}</p><p>Get our letter</p></article></main>") for n in range(6)]
+    rows = spark.createDataFrame([*pages, (6, "http://b.example/", pages[0][2])], "page_id bigint, url string, html string")
+    text = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
+    assert text == {n: f"Story {n}\nText {n}" for n in range(6)} | {6: "Story 0\nText 0\nGet our letter"}
