@@ -38,7 +38,7 @@ def host_constants(pages: DataFrame) -> DataFrame:
             rows: dict[tuple, None] = {}
             for host, html in zip(batch.column(0).to_pylist(), found):
                 root, blocks = parse(html)
-                article = crc32("\n".join([blocks[i] for i in article_blocks(root, blocks, set())]).encode("utf-8", "surrogatepass"))
+                article = crc32("\n".join([blocks[i] for i in article_blocks(root, blocks, set())]).encode())
                 for slot, _, i in slots(root):
                     rows[host, slot, None, article] = rows[host, slot, text_key(slot, blocks[i]), article] = None
             columns = zip(*rows) if rows else [()] * 4

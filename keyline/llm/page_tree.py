@@ -8,15 +8,23 @@ from html import unescape
 from zlib import crc32
 
 #: Elements that never hold an article's text.
-FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "iframe", "object", "figcaption"}
-#: Words in class, id or role that mark menus, notices, adverts, reader comments and the like.
-FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "iframe", "object"}
+#: Names in class, id or role that mark menus, notices, adverts, reader comments and the like.
+FURNITURE_NAMES = {
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "login", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "notification", "pager", "pagination",
     "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-form", "comment-list", "comment-respond", "comments-area",
+    "comments-section", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "disqus-thread", "login-form", "main-menu",
+    "main-nav", "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-form", "newsletter-signup", "page-footer",
+    "post-navigation", "promo-box", "related-articles", "related-links", "related-posts", "related-stories", "search-form",
+    "share-bar", "share-buttons", "share-links", "side-bar", "sidebar-widget", "sign-up", "site-footer", "site-nav", "site-navigation",
+    "social-links", "social-media", "social-share", "sponsored-content", "widget-area",
 }
+#: Elements that hold a page's text: the only names that count on them. Reader comments can be articles too.
+_HOLDERS = {"html": set(), "body": set(), "main": set(), "article": {"comment", "comments"}}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
@@ -34,20 +42,20 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>?|[^<]+|<",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
 @dataclass(slots=True)
 class Node:
-    """An element of a page."""
+    """An element of a page; furniture by its tag, or named like furniture."""
 
     name: str
     furniture: bool = False
+    named: bool = False
     main: bool = False
     blocks: list[int] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
-    inline: bool = False
 
 
 def parse(html: str) -> tuple[Node, list[str]]:
@@ -59,12 +67,12 @@ def parse(html: str) -> tuple[Node, list[str]]:
     """
     root = Node("page")
     stack, blocks, text = [root], [], []
+    holders: list[tuple[str, list[Node]]] = []
 
     def end_block() -> None:
         if text:
             if block := " ".join(unescape("".join(text)).split()):
-                owner = next(n for n in reversed(stack) if not n.inline or n.furniture)
-                owner.blocks.append(len(blocks))
+                stack[-1].blocks.append(len(blocks))
                 blocks.append(block)
             text.clear()
 
@@ -83,16 +91,14 @@ def parse(html: str) -> tuple[Node, list[str]]:
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name.partition(".")[0] == tag), 0)
             if depth:
-                if tag not in _INLINE or stack[depth].furniture:
-                    end_block()
-                    del stack[depth:]
-                else:
-                    del stack[depth]
+                end_block()
+                del stack[depth:]
             elif tag not in _INLINE:
                 end_block()
             continue
-        names = [_WORD.findall(n.lower()) for n in _NAMES.findall(token[4])] if "=" in token[4] else []
-        marked = any(not FURNITURE_WORDS.isdisjoint(n) for n in names)
+        names = [n.strip("\"'").lower() for n in _NAMES.findall(token[4])] if "=" in token[4] else []
+        telling = _HOLDERS.get(tag, FURNITURE_NAMES)
+        marked = any(not telling.isdisjoint(n.replace("_", "-").split()) for n in names)
         inline = tag in _INLINE
         if inline and not marked:
             continue
@@ -107,16 +113,30 @@ def parse(html: str) -> tuple[Node, list[str]]:
                         break
                 elif kind in _ENDS_AT:
                     break
-        above = stack[-1]
-        in_article = any(n.main for n in stack)
-        furniture = above.furniture or tag in FURNITURE_TAGS or marked or (tag == "header" and not in_article)
-        node = Node(tag + "." + "-".join(names[0]) if names else tag, furniture, tag in ("article", "main"), inline=inline)
-        above.children.append(node)
+        furniture = tag in FURNITURE_TAGS or (tag == "header" and not any(n.main for n in stack))
+        node = Node(tag + "." + "-".join(_WORD.findall(names[0])) if names else tag, furniture, marked, tag in ("article", "main"))
+        stack[-1].children.append(node)
         stack.append(node)
+        if node.main and not any(n.furniture for n in stack):
+            holders.append((tag, [n for n in stack if n.named]))
     end_block()
+    _clear_names(holders)
     return root, blocks
 
 
+def _clear_names(holders: list[tuple[str, list[Node]]]) -> None:
+    """Let no name hide the page's text: main elements, and articles if names would hide all of them.
+
+    Each holder comes with the elements named like furniture around it. Articles in
+    such an element are teasers or reader comments where the page has another article.
+    """
+    hidden = all(named for tag, named in holders if tag == "article")
+    for tag, named in holders:
+        if hidden or tag == "main":
+            for node in named:
+                node.named = False
+
+
 def slots(root: Node) -> list[tuple[int, bool, int]]:
     """Where each block outside page furniture stands: (slot, in an article element, place of the block).
 
@@ -126,7 +146,7 @@ def slots(root: Node) -> list[tuple[int, bool, int]]:
     found, todo = [], [(root, 0, False)]
     while todo:
         node, above, main = todo.pop()
-        if node.furniture:
+        if node.furniture or node.named:
             continue
         slot, main = crc32(f"/{node.name}".encode(), above), main or node.main
         found += [(slot, main, i) for i in node.blocks]
@@ -136,7 +156,7 @@ def slots(root: Node) -> list[tuple[int, bool, int]]:
 
 def text_key(slot: int, block: str) -> int:
     """Key of a text in a slot."""
-    return slot << 31 ^ crc32(block.encode("utf-8", "surrogatepass"))
+    return slot << 31 ^ crc32(block.encode())
 
 
 def article_blocks(root: Node, blocks: list[str], fixed: set[int]) -> list[int]:

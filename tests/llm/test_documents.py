@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from keyline.llm import main_text, quality, repeats, simhash
+from keyline.llm import main_text, page_tree, quality, repeats, simhash
 from keyline.llm.components import components
 from keyline.llm.suffix_automaton import SuffixAutomaton
 
@@ -182,3 +182,17 @@ def test_template_text_inside_articles_is_left_out(spark):
     rows = spark.createDataFrame([*pages, (6, "http://b.example/", pages[0][2])], "page_id bigint, url string, html string")
     text = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
     assert text == {n: f"Story {n}\nText {n}" for n in range(6)} | {6: "Story 0\nText 0\nGet our letter"}
+
+
+def test_names_do_not_hide_a_pages_text():
+    """Invented markup: furniture words in the names of elements around an article, and captions in it."""
+    def text(html):
+        root, blocks = page_tree.parse(html)
+        return [blocks[i] for i in page_tree.article_blocks(root, blocks, set())]
+
+    article = "<article class='post share'><p>Text</p><figure><figcaption>Caption</figcaption></figure></article>"
+    for around in ("<body class='has-sidebar'>", "<body class=sidebar>", "<main class='no-share'>", "<main class=share>", "<div class='widget-container'>", "<div id=widget>"):
+        assert text(around + article) == ["Text", "Caption"], around
+    assert text(f"{article}<div class='related'><article>Teaser</article></div>") == ["Text", "Caption"]
+    assert text("<article>Text<article class='comment'>Nice!</article></article>") == ["Text"]
+    assert text("<div class='research-notice-board'>Text</div><div class='x notice'>Notice</div>") == ["Text"]
