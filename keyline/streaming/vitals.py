@@ -1,109 +1,113 @@
 """High-pulse minutes as a streaming job that emits each closed window once.
 
-Two linked streaming queries:
-
-1. Lateness. Per source partition, state holds the greatest pulse time seen so
-   far; each pulse, in offset order, is late when that maximum already reached
-   its window's end plus the grace period. Flagged pulses are appended to a
-   stored stream; records with unparsable times go to quarantine.
-2. Counting. The flagged pulses are read back as a stream with a watermark of
-   the grace period and counted per patient and minute in append mode, so a
-   window is emitted once, after ``window_end + grace <= max event time``,
-   never updated or retracted.
+Each micro-batch (``foreachBatch``) takes the records that no earlier one held and
+
+1. flags late pulses: per source partition, in offset order, a pulse is late when
+   an earlier one already reached its window's end plus the grace period. Each
+   partition's greatest pulse time is carry-in for the next micro-batch. Flagged
+   pulses are appended to a stored stream, records with unparsable times to
+   quarantine;
+2. stores the counts of its on-time pulses per patient and minute;
+3. emits the windows that every source partition has passed, each once. No pulse
+   can count there any more, however far one partition lags behind.
+
+Every stored piece is written under the batch id, so a re-executed micro-batch
+writes the same rows. Reading the job's result sums the counts of all windows that
+have closed by the greatest pulse time read so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyline.plans import vitals
 from keyline.functions import columns as C
-from keyline.streaming.runner import StreamPaths, new_paths, run_to_end, topic_stream
-
-FLAGGED_SCHEMA = ("topic_partition int, log_offset bigint, patient_id bigint, "
-                  "event_time timestamp, is_late boolean")
-STATE_SCHEMA = "max_us bigint"
+from keyline.plans import vitals
+from keyline.sources import sinks
+from keyline.streaming.runner import StreamPaths, new_paths, new_records, run_to_end, topic_stream
+
+FLAGGED_SCHEMA = ("topic_partition int, log_offset bigint, patient_id bigint, event_time timestamp, "
+                  "window_start timestamp, window_end timestamp, is_late boolean, batch_id bigint")
+COUNT_SCHEMA = ("patient_id bigint, window_start timestamp, window_end timestamp, bpm bigint, "
+                "latest_pulse timestamp, batch_id bigint")
+REACHED_SCHEMA = "topic_partition int, max_us bigint, batch_id bigint"
+EMITTED_SCHEMA = "upto_us bigint, batch_id bigint"
 MICROS = 1_000_000
 
 
-def _flag_partition(key, batches: Iterator[pd.DataFrame], state: GroupState,
-                    size_us: int, grace_us: int):
-    df = pd.concat(list(batches), ignore_index=True)
-    df = df.drop_duplicates(["log_offset"]).sort_values("log_offset", kind="stable")
-    if df.empty:
-        return
-    seen = state.get[0] if state.exists else None
-    times = df["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-    ends = (times // size_us) * size_us + size_us
-    before = np.maximum.accumulate(times)
-    prior = np.concatenate([[np.iinfo(np.int64).min], before[:-1]])
-    if seen is not None:
-        prior = np.maximum(prior, seen)
-    late = prior >= ends + grace_us
-    state.update((int(max(before[-1], seen if seen is not None else before[-1])),))
-    yield pd.DataFrame({"topic_partition": df["topic_partition"].astype("int32").to_numpy(),
-                        "log_offset": df["log_offset"].astype("int64").to_numpy(),
-                        "patient_id": df["patient_id"].astype("int64").to_numpy(),
-                        "event_time": df["event_time"].to_numpy(), "is_late": late})
-
-
-def flag_late_pulses(signals: DataFrame, size_seconds: int = vitals.WINDOW_SECONDS,
-                     grace_seconds: int = vitals.GRACE_SECONDS) -> DataFrame:
-    """Streaming transformation: parsed pulses with the per-partition late flag."""
-    parsed = signals.withColumn("event_time", C.parse_iso_utc("time_stamp"))
-    pulses = vitals.pulses_from(parsed).select("topic_partition", "log_offset", "patient_id",
-                                               "event_time")
-    size_us, grace_us = size_seconds * MICROS, grace_seconds * MICROS
-
-    def fn(key, batches, state):
-        return _flag_partition(key, batches, state, size_us, grace_us)
-    return pulses.groupBy("topic_partition").applyInPandasWithState(
-        fn, FLAGGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def count_closed_windows(flagged: DataFrame, limit: int = vitals.HIGH_BPM,
-                         size_seconds: int = vitals.WINDOW_SECONDS,
-                         grace_seconds: int = vitals.GRACE_SECONDS) -> DataFrame:
-    """Streaming transformation: on-time pulses counted per closed minute."""
-    counts = (flagged.where(~F.col("is_late"))
-              .withWatermark("event_time", f"{grace_seconds} seconds")
-              .groupBy("patient_id", F.window("event_time", f"{size_seconds} seconds"))
-              .agg(F.count(F.lit(1)).alias("bpm"), F.max("event_time").alias("latest_pulse")))
-    return counts.where(F.col("bpm") > limit).select(
-        "patient_id", F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"), "bpm", "latest_pulse")
+def _partition_times(spark: SparkSession, paths: StreamPaths, batches: int) -> DataFrame:
+    """The greatest pulse time of each source partition in the first ``batches`` micro-batches."""
+    stored = spark.read.schema(REACHED_SCHEMA).parquet(paths.output("reached"))
+    return (stored.where(F.col("batch_id") < batches).groupBy("topic_partition")
+            .agg(F.max("max_us").alias("reached_us")))
+
+
+def _summed_windows(spark: SparkSession, paths: StreamPaths, limit: int, grace_seconds: int,
+                    upto_us: int, after_us: int | None = None) -> DataFrame:
+    """High-pulse windows whose end plus grace is at most ``upto_us`` and past ``after_us``."""
+    closes = F.unix_micros("window_end") + grace_seconds * MICROS
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(paths.output("counts")).where(closes <= upto_us)
+    if after_us is not None:
+        counts = counts.where(closes > after_us)
+    return (counts.groupBy("patient_id", "window_start", "window_end")
+            .agg(F.sum("bpm").alias("bpm"), F.max("latest_pulse").alias("latest_pulse"))
+            .where(F.col("bpm") > limit))
+
+
+def update_counts(paths: StreamPaths, limit: int = vitals.HIGH_BPM,
+                  size_seconds: int = vitals.WINDOW_SECONDS,
+                  grace_seconds: int = vitals.GRACE_SECONDS):
+    """The ``foreachBatch`` body that flags, counts and emits."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = new_records(batch, paths, batch_id).withColumn("event_time", C.parse_iso_utc("time_stamp"))
+        sinks.append_batch(vitals.unparsable(parsed), paths.output("quarantine"), batch_id)
+        flagged = vitals.flagged_pulses_from(parsed, size_seconds, grace_seconds)
+        if batch_id > 0:
+            passed = F.col("reached_us") >= F.unix_micros("window_end") + grace_seconds * MICROS
+            flagged = flagged.join(_partition_times(spark, paths, batch_id), "topic_partition", "left").withColumn(
+                "is_late", F.col("is_late") | F.coalesce(passed, F.lit(False)))
+        sinks.append_batch(flagged.select("topic_partition", "log_offset", "patient_id", "event_time",
+                                          "window_start", "window_end", "is_late"),
+                           paths.output("flagged"), batch_id)
+        pulses = spark.read.schema(FLAGGED_SCHEMA).parquet(paths.output("flagged")).where(
+            F.col("batch_id") == batch_id)
+        counts = (pulses.where(~F.col("is_late")).groupBy("patient_id", "window_start", "window_end")
+                  .agg(F.count(F.lit(1)).alias("bpm"), F.max("event_time").alias("latest_pulse")))
+        sinks.append_batch(counts, paths.output("counts"), batch_id)
+        reached = pulses.groupBy("topic_partition").agg(F.max(F.unix_micros("event_time")).alias("max_us"))
+        sinks.append_batch(reached, paths.output("reached"), batch_id)
+
+        upto = _partition_times(spark, paths, batch_id + 1).agg(F.min("reached_us")).first()[0]
+        after = None
+        if batch_id > 0:
+            emitted = spark.read.schema(EMITTED_SCHEMA).parquet(paths.output("emitted_upto"))
+            after = emitted.where(F.col("batch_id") < batch_id).agg(F.max("upto_us")).first()[0]
+        if upto is not None:
+            sinks.append_batch(_summed_windows(spark, paths, limit, grace_seconds, upto, after),
+                               paths.output("high_pulse"), batch_id)
+        sinks.append_batch(spark.createDataFrame([(upto,)], "upto_us bigint"), paths.output("emitted_upto"), batch_id)
+    return step
+
+
+def closed_windows(spark: SparkSession, paths: StreamPaths, limit: int = vitals.HIGH_BPM,
+                   grace_seconds: int = vitals.GRACE_SECONDS) -> DataFrame:
+    """High-pulse windows closed by the greatest pulse time read so far."""
+    stored = spark.read.schema(REACHED_SCHEMA).parquet(paths.output("reached"))
+    newest = stored.agg(F.max("max_us")).first()[0]
+    windows = _summed_windows(spark, paths, limit, grace_seconds, newest or 0)
+    return windows if newest is not None else windows.limit(0)
 
 
 def run_high_pulse_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
                           file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     src = topic_stream(spark, source_dir, "vital_signs", file_glob, max_files_per_trigger)
-    parsed = src.withColumn("event_time", C.parse_iso_utc("time_stamp"))
-    quarantine = (vitals.unparsable(parsed).writeStream.format("parquet")
-                  .option("path", paths.output("quarantine"))
-                  .option("checkpointLocation", paths.checkpoint("quarantine"))
-                  .trigger(availableNow=True).start())
-    run_to_end(quarantine)
-    flag = (flag_late_pulses(src).writeStream.format("parquet")
-            .option("path", paths.output("flagged"))
-            .option("checkpointLocation", paths.checkpoint("flagged"))
-            .trigger(availableNow=True).start())
-    run_to_end(flag)
-    flagged = (spark.readStream.schema(T._parse_datatype_string(FLAGGED_SCHEMA))
-               .parquet(paths.output("flagged")))
-    counts = (count_closed_windows(flagged).writeStream.format("parquet").outputMode("append")
-              .option("path", paths.output("high_pulse"))
-              .option("checkpointLocation", paths.checkpoint("high_pulse"))
-              .trigger(availableNow=True).start())
-    run_to_end(counts)
-    return spark.read.parquet(paths.output("high_pulse"))
+    q = (src.writeStream.foreachBatch(update_counts(paths))
+         .option("checkpointLocation", paths.checkpoint("high_pulse"))
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return closed_windows(spark, paths)
 
 
 def high_pulse_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
