@@ -2,136 +2,104 @@
 
 One streaming query over the message dump; each micro-batch (``foreachBatch``):
 
-1. decodes its title versions and season-length changes and appends the title
-   versions to a stored title log (one folder per batch id);
-2. enriches the batch's changes with the title version current at each change
-   (an as-of join against the stored title log, which is small);
-3. applies the lateness rule per source partition, using a stored table with
-   one row per partition (the greatest change time seen so far) plus a running
-   maximum inside the batch;
-4. adds the batch's counts to the stored window table, replacing only the rows
-   of the windows it touched (an upsert by (title, season, window)).
+1. decodes the title versions and season-length changes that no earlier one held
+   and appends them to stored logs;
+2. counts all stored changes with the title current at each change. A title or a
+   source partition may lag by any time and still decide which changes count, so
+   the counts never depend on where micro-batches are cut;
+3. upserts the windows whose row differs from the stored one into the window
+   table, by (title, season, window).
 
 Every stored piece is written under the batch id, so a re-executed micro-batch
-rewrites the same rows instead of adding them. Windows that started more than
-the retention period before the newest change of earlier batches are expired
-and take no more updates; reads can hide them with
-:func:`keyline.plans.catalogue.retained_windows`.
+rewrites the same rows instead of adding them. Retention never decides whether a
+change counts: rows carry a flag that tells whether their window is still kept.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.operators import windows
 from keyline.plans import catalogue as cat
-from keyline.sources import decode, topics
-from keyline.streaming.runner import StreamPaths, new_paths, run_to_end, topic_stream
+from keyline.sources import decode, sinks, topics
+from keyline.streaming.runner import StreamPaths, new_paths, new_records, run_to_end, topic_stream
 
 WINDOW_KEY = ["title_id", "season_id", "window_start"]
+COUNTS = ["window_end", "change_count", "episode_count"]
+WINDOW_SCHEMA = ("title_id bigint, season_id int, window_start timestamp, window_end timestamp, "
+                 "change_count bigint, episode_count int, batch_id bigint")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _log(new: DataFrame, paths: StreamPaths, name: str, batch_id: int) -> DataFrame:
+    """Append the batch's rows to a stored log; returns the log up to this batch."""
+    sinks.append_batch(new, paths.output(name), batch_id)
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema)
+    stored = new.sparkSession.read.schema(f"{kinds}, batch_id bigint").parquet(paths.output(name))
+    return stored.where(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
-def _batch_changes(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    msgs = batch.dropDuplicates(["topic", "topic_partition", "log_offset"])
-    titles = decode.decode_json(msgs.where(F.col("topic") == cat.TITLE_TOPIC), cat.TITLE_SCHEMA)
-    versions = titles.where("decodable").select(
-        F.col("value.id").alias("title_id"), F.col("value.title").alias("title"), *topics.ARRIVAL
-    ).where(F.col("title_id").isNotNull())
-    changes = decode.decode_json(msgs.where(F.col("topic") == cat.CHANGE_TOPIC),
-                                 cat.CHANGE_SCHEMA).where("decodable")
-    return versions, cat.season_changes_from(changes)
+def _latest_rows(spark: SparkSession, paths: StreamPaths, batches: int | None = None) -> DataFrame:
+    """For each window, the row of the latest micro-batch that updated it."""
+    rows = spark.read.schema(WINDOW_SCHEMA).parquet(paths.output("windows"))
+    if batches is not None:
+        rows = rows.where(F.col("batch_id") < batches)
+    newest = Window.partitionBy(*WINDOW_KEY).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
 
 
 def update_windows(paths: StreamPaths, size_seconds: int = cat.CHANGE_WINDOW_SECONDS,
-                   grace_seconds: int = cat.CHANGE_GRACE_SECONDS,
-                   retention_seconds: int = cat.CHANGE_RETENTION_SECONDS):
+                   grace_seconds: int = cat.CHANGE_GRACE_SECONDS):
     """The ``foreachBatch`` body that keeps the stored window table current."""
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions, changes = _batch_changes(batch)
-        versions.write.mode("overwrite").parquet(f"{paths.output('titles')}/batch_id={batch_id}")
-        all_versions = spark.read.parquet(paths.output("titles")).where(
-            F.col("batch_id") <= batch_id).drop("batch_id")
-        enriched = cat.season_changes_with_titles_from(changes, all_versions)
-        # Lateness per source partition: earlier batches' maximum, then in-batch order.
-        prev_max = _read_or_none(spark, paths.output("partition_max"))
-        w = (Window.partitionBy("change_partition").orderBy("change_offset")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        start, end = windows.window_bounds("created_at", size_seconds)
-        flagged = (enriched.withColumn("window_start", start).withColumn("window_end", end)
-                   .withColumn("_seen", F.max("created_at").over(w)))
-        if prev_max is not None:
-            latest = prev_max.where(F.col("batch_id") < batch_id).groupBy("change_partition").agg(
-                F.max("max_created").alias("_before"))
-            flagged = flagged.join(latest, "change_partition", "left").withColumn(
-                "_seen", F.greatest("_seen", "_before")).drop("_before")
-        grace = F.expr(f"INTERVAL {grace_seconds} SECONDS")
-        counted = flagged.where(~F.coalesce(F.col("_seen") >= F.col("window_end") + grace,
-                                            F.lit(False)))
-        if prev_max is not None:
-            # Windows that started more than the retention period before the
-            # newest change of earlier batches are expired: they take no updates.
-            newest = prev_max.where(F.col("batch_id") < batch_id).agg(
-                F.max("max_created")).first()[0]
-            if newest is not None:
-                horizon = F.lit(newest).cast("timestamp") - F.expr(
-                    f"INTERVAL {retention_seconds} SECONDS")
-                counted = counted.where(F.col("window_start") > horizon)
-        (enriched.groupBy("change_partition").agg(F.max("created_at").alias("max_created"))
-         .write.mode("overwrite").parquet(f"{paths.output('partition_max')}/batch_id={batch_id}"))
-        position = F.struct("log_time", "change_partition", "change_offset")
-        inc = counted.groupBy(*WINDOW_KEY, "window_end").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max_by(F.struct(position.alias("p"), F.col("new_episode_count").alias("e")),
-                     F.when(F.col("new_episode_count").isNotNull(), position)).alias("last"))
-        stored = _read_or_none(spark, paths.output("windows"))
-        if stored is not None:
-            stored = stored.where(F.col("batch_id") < batch_id)
-            current = stored.withColumn("_r", F.row_number().over(
-                Window.partitionBy(*WINDOW_KEY).orderBy(F.col("batch_id").desc()))
-            ).where("_r = 1").drop("_r", "batch_id")
-            merged = inc.join(current, [inc[k].eqNullSafe(current[k]) for k in WINDOW_KEY], "left")
-            merged = merged.select(
-                *[inc[k] for k in WINDOW_KEY], inc["window_end"],
-                (F.coalesce(current["change_count"], F.lit(0)) + inc["n"]).alias("change_count"),
-                F.coalesce(F.col("last.e"), current["episode_count"]).alias("episode_count"),
-                F.when(F.col("last").isNotNull() & (
-                    current["_last_pos"].isNull() | (F.col("last.p") > current["_last_pos"])),
-                    F.col("last.p")).otherwise(current["_last_pos"]).alias("_last_pos"))
-        else:
-            merged = inc.select(*WINDOW_KEY, "window_end", F.col("n").alias("change_count"),
-                                F.col("last.e").alias("episode_count"),
-                                F.col("last.p").alias("_last_pos"))
-        merged.write.mode("overwrite").parquet(f"{paths.output('windows')}/batch_id={batch_id}")
+        sinks.append_batch(batch.agg(F.max("log_time").alias("log_time")), paths.output("newest"), batch_id)
+        wanted = batch.where(F.col("topic").isin(cat.TITLE_TOPIC, cat.CHANGE_TOPIC))
+        msgs = new_records(wanted, paths, batch_id, ["topic", *topics.RECORD_ID])
+        titles = decode.decode_json(msgs.where(F.col("topic") == cat.TITLE_TOPIC), cat.TITLE_SCHEMA)
+        versions = _log(titles.where("decodable").select(
+            F.col("value.id").alias("title_id"), F.col("value.title").alias("title"), *topics.ARRIVAL
+        ).where(F.col("title_id").isNotNull()), paths, "titles", batch_id)
+        decoded = decode.decode_json(msgs.where(F.col("topic") == cat.CHANGE_TOPIC), cat.CHANGE_SCHEMA)
+        changes = _log(cat.season_changes_from(decoded.where("decodable")), paths, "changes", batch_id)
+        counts = cat.season_counts_from(cat.season_changes_with_titles_from(changes, versions),
+                                        size_seconds, grace_seconds)
+        if batch_id > 0:
+            # A window whose changes all turned out late stays as a row that counts none.
+            old = _latest_rows(spark, paths, batch_id).alias("old")
+            new = counts.alias("new")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in WINDOW_KEY]
+            differs = ~(F.col("new.change_count").eqNullSafe(F.coalesce("old.change_count", F.lit(0)))
+                        & F.col("new.episode_count").eqNullSafe(F.col("old.episode_count")))
+            gone = F.col("new.change_count").isNull()
+            counts = new.join(old, same, "full").where(differs).select(
+                *[F.when(gone, F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c)
+                  for c in [*WINDOW_KEY, "window_end"]],
+                F.coalesce("new.change_count", F.lit(0)).alias("change_count"), "new.episode_count")
+        sinks.append_batch(counts.select(*WINDOW_KEY, *COUNTS), paths.output("windows"), batch_id)
     return step
 
 
-def stored_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The window table: for each window, the row of the latest batch that updated it."""
-    rows = spark.read.parquet(paths.output("windows"))
-    latest = rows.withColumn("_r", F.row_number().over(
-        Window.partitionBy("title_id", "season_id", "window_start")
-        .orderBy(F.col("batch_id").desc()))).where("_r = 1")
-    return latest.select(*WINDOW_KEY, "window_end",
-                         F.col("change_count").cast("bigint").alias("change_count"),
-                         "episode_count")
+def stored_windows(spark: SparkSession, paths: StreamPaths, as_of: datetime | None = None,
+                   retention_seconds: int = cat.CHANGE_RETENTION_SECONDS) -> DataFrame:
+    """The last row of every window, and whether the window is still kept at ``as_of``.
+
+    ``as_of`` is by default the greatest log time read so far.
+    """
+    newest = spark.read.schema("log_time timestamp").parquet(paths.output("newest"))
+    moment: Column = F.lit(as_of).cast("timestamp") if as_of else F.max("log_time")
+    windows = _latest_rows(spark, paths).where("change_count > 0")
+    kept = F.unix_micros("window_start") > F.col("_as_of") - retention_seconds * 1_000_000
+    return windows.crossJoin(F.broadcast(newest.agg(F.unix_micros(moment).alias("_as_of")))).select(
+        *WINDOW_KEY, *COUNTS, kept.alias("retained"))
 
 
 def run_season_change_counts_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
                                     file_glob: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     src = topic_stream(spark, source_dir, "raw_messages", file_glob, max_files_per_trigger)
-    wanted = src.where(F.col("topic").isin(cat.TITLE_TOPIC, cat.CHANGE_TOPIC))
-    q = (wanted.writeStream.foreachBatch(update_windows(paths))
+    q = (src.writeStream.foreachBatch(update_windows(paths))
          .option("checkpointLocation", paths.checkpoint("season_counts"))
          .trigger(availableNow=True).start())
     run_to_end(q)
@@ -140,9 +108,6 @@ def run_season_change_counts_stream(spark: SparkSession, source_dir: str, paths:
 
 def season_change_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly season-change counts kept by the streaming job over the message dump."""
-    out = run_season_change_counts_stream(spark, tables_dir,
-                                          new_paths(spark, "season_change_counts_stream"),
-                                          file_glob="raw_messages.parquet")
-    return out.select("title_id", "season_id", "window_start", "window_end", "change_count",
-                      "episode_count")
-
+    return run_season_change_counts_stream(spark, tables_dir,
+                                           new_paths(spark, "season_change_counts_stream"),
+                                           file_glob="raw_messages.parquet")
