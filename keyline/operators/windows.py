@@ -115,6 +115,16 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
                           F.col("_n").cast("bigint").alias("event_count"))
 
 
+def merge_sessions(sessions: DataFrame, keys: Sequence[str], count_col: str, gap_seconds: float) -> DataFrame:
+    """Join a key's sessions that overlap or lie at most ``gap_seconds`` apart; their counts add up."""
+    earlier = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    end_so_far = F.max(F.unix_micros("session_end")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - end_so_far > int(gap_seconds * MICROS)
+    numbered = sessions.withColumn("_new", F.coalesce(apart.cast("int"), F.lit(1))).withColumn("_n", F.sum("_new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_n").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                             F.sum(count_col).alias(count_col)).drop("_n")
+
+
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, span_seconds: float,
                    out: str, bucket_seconds: float | None = None) -> DataFrame:
     """Per row: rows of the same key with time in ``[t - span, t]``, ties included."""

@@ -92,8 +92,12 @@ def top_symbols_per_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def industry_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One text line per industry: '1)SYM:1,234 2)...' for its top five symbols."""
-    top = top_symbols_per_industry(spark, tables_dir)
-    return ranking.ranked_line(top, ["industry"], "rank", F.col("symbol"),
+    return leaderboard_from(share_volume_by_symbol(spark, tables_dir))
+
+
+def leaderboard_from(volume: DataFrame) -> DataFrame:
+    """Leaderboard lines from the per-symbol volume table."""
+    return ranking.ranked_line(top_symbols_from(volume), ["industry"], "rank", F.col("symbol"),
                                ranking.grouped_thousands(F.col("total_shares")),
                                "leaderboard")
 
@@ -395,7 +399,15 @@ def trade_counts_with_news(spark: SparkSession, tables_dir: str,
                .where(F.col("symbol").isNotNull() & F.col("transaction_timestamp").isNotNull())
                .select("industry", F.col("transaction_timestamp").alias("latest_trade"))
                .distinct())
-    news = topics.read_table(spark, tables_dir, "industry_news")
+    return attach_news(counts, moments, topics.read_table(spark, tables_dir, "industry_news"))
+
+
+def attach_news(counts: DataFrame, moments: DataFrame, news: DataFrame) -> DataFrame:
+    """Window counts with the industry's headline at ``latest_trade``; no headline, no row.
+
+    ``moments`` holds at least the counts' distinct (industry, latest_trade) pairs.
+    """
+    keys = ["customer_id", "symbol", "industry"]
     news_at = joins.asof_join(moments, news, ["industry"], "latest_trade", "log_time",
                               topics.ARRIVAL, ["headline"], F.col("headline").isNull(),
                               out="_news")
@@ -502,7 +514,5 @@ def symbol_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_industry_leaderboard(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Keep the per-symbol volume table, then write the leaderboard from it."""
     volume = sinks.write_table(share_volume_by_symbol(spark, tables_dir), f"{out_dir}/volume")
-    top = top_symbols_from(spark.read.parquet(volume))
-    board = ranking.ranked_line(top, ["industry"], "rank", F.col("symbol"),
-                                ranking.grouped_thousands(F.col("total_shares")), "leaderboard")
+    board = leaderboard_from(spark.read.parquet(volume))
     return {"volume": volume, "leaderboard": sinks.write_table(board, f"{out_dir}/leaderboard")}

@@ -59,3 +59,24 @@ def append_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = "batc
     (df.withColumn(batch_col, F.lit(int(batch_id))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(path))
     return path
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's whole table, also an empty one; a re-executed batch writes it anew."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The table that a micro-batch wrote; before the first one it has no rows."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all micro-batches wrote, with their ``batch_id``; no rows if none has run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    schema = f"{schema}, batch_id bigint"
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
