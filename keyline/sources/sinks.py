@@ -73,10 +73,10 @@ def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> Da
     return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """What all micro-batches wrote, with their ``batch_id``; no rows if none has run."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     schema = f"{schema}, batch_id bigint"
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format(file_format).options(**options).load(path)
