@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyline.functions import columns as C
-from keyline.operators import joins, tables, windows
+from keyline.operators import joins, scans, tables, windows
 from keyline.sources import decode, sinks, topics
 
 PROFILE_TOPIC = "user-profiles"
@@ -322,6 +322,51 @@ def short_watch_sessions(spark: SparkSession, tables_dir: str,
                         "title_id", "session_id")
 
 
+# Ids as text, so that quoted and unquoted numbers read alike.
+WATCH_REPORT_SCHEMA = T.StructType([
+    T.StructField("sessionId", T.StringType()), T.StructField("titleId", T.StringType()),
+    T.StructField("createdAt", T.StringType())])
+
+
+def _watch_moments(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Watch events with whole-number ids (anything else is null) and a readable time."""
+    def whole(name):
+        return F.when(F.col(name).rlike(r"^-?[0-9]+\z"), F.col(name).try_cast("bigint"))
+
+    good, _ = decode.split_decoded(_decoded(spark, tables_dir, topic, WATCH_REPORT_SCHEMA))
+    return good.select(whole("value.sessionId").alias("session_id"), whole("value.titleId").alias("title_id"),
+                       C.parse_catalogue_time(F.col("value.createdAt")).alias("created_at")).where("created_at is not null")
+
+
+def finished_at(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """(session_id, created_at, end_at) for each distinct start: the first end before the session's next start.
+
+    Over a session's distinct moments that is the one right behind the start, if it
+    is an end. Looking ahead is a segmented scan in reverse, so a session id that many
+    events share spreads over many tasks.
+    """
+    moments = starts.select("session_id", "created_at", F.lit(0).alias("is_end")).unionByName(
+        ends.select("session_id", "created_at", F.lit(1).alias("is_end"))).where("session_id is not null").distinct()
+    moments = moments.withColumn("_back", -F.unix_micros("created_at"))
+    seg = scans.segmented(moments, ["session_id"], F.floor(F.col("_back") / (3600 * 1_000_000)))
+    position = F.struct("_back", -F.col("is_end"))
+    seg = scans.carry_last(seg, ["session_id"], [F.col("_back"), -F.col("is_end")], F.struct("created_at", "is_end"), position, "next", inclusive=False)
+    return seg.where((F.col("is_end") == 0) & (F.col("next.is_end") == 1)).select("session_id", "created_at", F.col("next.created_at").alias("end_at"))
+
+
+def title_watch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title and UTC day: sessions started and finished, and the seconds watched."""
+    starts = _watch_moments(spark, tables_dir, WATCH_START_TOPIC)
+    ends = finished_at(starts, _watch_moments(spark, tables_dir, WATCH_END_TOPIC))
+    # Starts of one title, session and moment finish alike: they are counted before the join.
+    counted = starts.groupBy("title_id", "session_id", "created_at").agg(F.count(F.lit(1)).alias("n")).join(ends, ["session_id", "created_at"], "left")
+    seconds = F.unix_timestamp("end_at") - F.unix_timestamp("created_at")
+    report = counted.groupBy("title_id", F.to_date("created_at").alias("day")).agg(
+        F.sum("n").alias("started"), F.coalesce(F.sum(F.when(F.col("end_at").isNotNull(), F.col("n"))), F.lit(0)).alias("finished"),
+        F.coalesce(F.sum(seconds * F.col("n")), F.lit(0)).alias("watch_seconds"))
+    titles = latest_titles(spark, tables_dir).select("title_id", "title")
+    return report.join(titles, "title_id", "left").select("title_id", "day", "title", "started", "finished", "watch_seconds")
+
 
 # ---------------------------------------------------------------- writers
 
@@ -373,6 +418,12 @@ def run_season_length_changes(spark: SparkSession, tables_dir: str,
                        out_dir, "season_changes")
 
 
+def run_title_watch_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the viewing report and the watch messages that cannot be decoded."""
+    _, bad = decode.split_decoded(_decoded(spark, tables_dir, [WATCH_START_TOPIC, WATCH_END_TOPIC], WATCH_REPORT_SCHEMA))
+    return _write_pair(title_watch_report(spark, tables_dir), bad.drop("value"), out_dir, "watch_report")
+
+
 def run_short_watch_sessions(spark: SparkSession, tables_dir: str,
                              out_dir: str) -> dict[str, str]:
     """Store the matched watch sessions."""

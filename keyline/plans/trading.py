@@ -315,6 +315,25 @@ def cogroup_clicks_trades(spark: SparkSession, tables_dir: str,
         "tick", "symbol", "clicks", "trades")
 
 
+def cogroup_clicks_trades_capped(spark: SparkSession, tables_dir: str, every_seconds: int = HOUR) -> DataFrame:
+    """Each click and trade once, on the first tick by which its symbol has both.
+
+    That tick is the latest of the record's own first tick and the symbol's first
+    click and first trade ticks. The latter are one small aggregate per symbol, so
+    the report grows only with its input.
+    """
+    clicks = topics.read_table(spark, tables_dir, "link_clicks").where("symbol is not null")
+    trades_raw = topics.read_table(spark, tables_dir, "trades").where("symbol is not null")
+    seen = C.first_tick_after("log_time", every_seconds)
+    both = (clicks.groupBy("symbol").agg(F.min("log_time").alias("log_time")).select("symbol", seen.alias("first_click"))
+            .join(trades_raw.groupBy("symbol").agg(F.min("log_time").alias("log_time")).select("symbol", seen.alias("first_trade")), "symbol"))
+    rows = topics.distinct_records(clicks).withColumn("kind", F.lit("click")).unionByName(
+        topics.distinct_records(trades_raw).withColumn("kind", F.lit("trade")), allowMissingColumns=True)
+    return rows.join(both, "symbol").select(
+        "kind", "topic_partition", "log_offset", F.greatest(seen, "first_click", "first_trade").alias("tick"), "symbol", "log_time", "link", "click_time",
+        "customer_id", "shares", "share_price", "transaction_timestamp", "purchase")
+
+
 def trades_sliding_minute(spark: SparkSession, tables_dir: str,
                           span_seconds: float = 60.0) -> DataFrame:
     """Per trade, trades of its symbol in the minute up to and including it."""

@@ -51,6 +51,35 @@ def shutdown_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shutdown_signals_from(turbine_states(spark, tables_dir)).drop("log_time")
 
 
+def shutdown_episodes_from(df: DataFrame, limit: float = SHUTDOWN_WIND_MPH) -> DataFrame:
+    """Episodes of high wind, from a turbine's first shutdown order until it reports OFF.
+
+    What a report does depends only on the order or OFF report before it: an order
+    behind an OFF (or behind nothing) begins an episode, an OFF behind an order ends
+    one. Both lookbacks are segmented scans, so a busy turbine's reports spread over
+    many tasks.
+    """
+    power = F.coalesce("power", F.lit(""))
+    ordered = F.coalesce(F.col("wind_speed_mph") > limit, F.lit(False)) & (power == "ON")
+    told = df.where((F.col("topic") == REPORTED_TOPIC) & F.col("turbine_id").isNotNull() & (ordered | (power == "OFF"))).select(
+        "turbine_id", *topics.ARRIVAL, "wind_speed_mph", ordered.alias("ordered"))
+    bucket, order = C.bucket_of("log_time", SEGMENT_SECONDS), topics.arrival_order()
+    told = scans.carry_last(scans.segmented(told, ["turbine_id"], bucket), ["turbine_id"], order, F.col("ordered"), topics.arrival_struct(), "open", inclusive=False)
+    is_open = F.coalesce("open", F.lit(False))
+    told = told.where(F.col("ordered") | is_open).withColumn("begins", F.when(F.col("ordered") & ~is_open, topics.arrival_struct()))
+    told = scans.carry_last(told, ["turbine_id"], order, F.col("begins"), topics.arrival_struct(), "start")
+    return told.groupBy("turbine_id", "start").agg(
+        F.min(F.when(~F.col("ordered"), F.col("log_time"))).alias("stopped_at"), F.count_if("ordered").alias("order_count"),
+        F.max(F.when(F.col("ordered"), F.col("wind_speed_mph"))).alias("peak_wind")).select(
+        F.col("start.topic_partition").alias("start_partition"), F.col("start.log_offset").alias("start_offset"), "turbine_id",
+        F.col("start.log_time").alias("started_at"), "stopped_at", "order_count", "peak_wind")
+
+
+def shutdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every high-wind episode with its orders, its peak wind and when the turbine reported OFF."""
+    return shutdown_episodes_from(turbine_states(spark, tables_dir))
+
+
 def twin_inputs_from(df: DataFrame) -> DataFrame:
     desired = df.where(F.col("topic") == DESIRED_TOPIC).select(
         "topic_partition", "log_offset", "log_time", F.lit(0).alias("pos"), "turbine_id",
