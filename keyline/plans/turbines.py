@@ -130,11 +130,14 @@ def twin_expiry(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     """The twins left after deleting those whose latest report is 7 or more days old."""
     df = turbine_states(spark, tables_dir)
     now = _as_of(df, as_of)
-    twins = final_twins_from(df)
+    return fresh_twins(final_twins_from(df), now, ttl_seconds).select("turbine_id", "desired", "reported")
+
+
+def fresh_twins(twins: DataFrame, now: Column, ttl_seconds: int = TWIN_TTL_SECONDS) -> DataFrame:
+    """Twins whose last report is younger than ``ttl_seconds``, or that never reported a readable time."""
     reported_at = C.parse_iso_utc(F.col("reported.state_time"))
     stale = (F.unix_micros(now) - F.unix_micros(reported_at)) >= ttl_seconds * 1_000_000
-    return twins.where(~F.coalesce(stale, F.lit(False))).select("turbine_id", "desired",
-                                                                 "reported")
+    return twins.where(~F.coalesce(stale, F.lit(False)))
 
 
 def twin_report_age(spark: SparkSession, tables_dir: str,

@@ -1,88 +1,62 @@
-"""Running reward balances as a streaming job with per-customer state.
-
-Purchases arrive as a file stream in arrival order. Per customer the state
-holds the running points total and the arrival position of the last record
-applied. A record at or before that position has been applied already (a copy
-of an earlier record), so copies count once even across micro-batches, with
-O(1) state per customer. Results are appended to a Parquet table through the
-exactly-once file sink; the checkpoint makes a restart resume where it stopped.
+"""Running reward balances as a streaming job.
+
+A purchase waits until every source partition has passed its arrival, so balances
+run in arrival order however far a partition lags. The job carries one total for
+each customer; within a micro-batch the running sum is the batch job's segmented
+scan, so a frequent customer's purchases spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyline.plans import retail
-from keyline.streaming.runner import StreamPaths, new_paths, run_to_end, topic_stream
-
-OUTPUT_SCHEMA = ("customer_id string, reward_key string, topic_partition int, log_offset bigint, "
-                 "log_time timestamp, purchase_total double, points bigint, total_points bigint")
-STATE_SCHEMA = "total bigint, last_us bigint, last_partition int, last_offset bigint"
-
-
-def _apply_purchases(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    df = pd.concat(list(batches), ignore_index=True)
-    total, last_us, last_part, last_off = state.get if state.exists else (0, None, None, None)
-    df = df.drop_duplicates(["topic_partition", "log_offset"])
-    df["_us"] = df["log_time"].astype("datetime64[us]").astype("int64")
-    df = df.sort_values(["_us", "topic_partition", "log_offset"], kind="stable")
-    if last_us is not None:
-        pos = list(zip(df["_us"], df["topic_partition"], df["log_offset"]))
-        newer = [p > (last_us, last_part, last_off) for p in pos]
-        df = df[np.array(newer, dtype=bool)]
-    if df.empty:
-        return
-    purchase_total = df["price"].astype("float64") * df["quantity"].astype("float64")
-    points = np.trunc(purchase_total.to_numpy()).astype("int64")
-    totals = total + np.cumsum(points)
-    last = df.iloc[-1]
-    state.update((int(totals[-1]), int(last["_us"]), int(last["topic_partition"]),
-                  int(last["log_offset"])))
-    yield pd.DataFrame({
-        "customer_id": df["customer_id"].to_numpy(),
-        "reward_key": (df["last_name"] + "," + df["first_name"]).to_numpy(),
-        "topic_partition": df["topic_partition"].astype("int32").to_numpy(),
-        "log_offset": df["log_offset"].astype("int64").to_numpy(),
-        "log_time": df["log_time"].to_numpy(),
-        "purchase_total": purchase_total.to_numpy(),
-        "points": points, "total_points": totals.astype("int64")})
-
-
-def reward_balances_stream(purchases: DataFrame) -> DataFrame:
-    """Streaming transformation: valid purchases to running reward balances."""
-    shaped = retail.valid_cards(purchases).select(
-        "customer_id", "first_name", "last_name", "topic_partition", "log_offset", "log_time",
-        "price", "quantity")
-    return shaped.groupBy("customer_id").applyInPandasWithState(
-        _apply_purchases, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_reward_totals_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                             file_glob: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process all available purchase files; return the reward balance table so far."""
-    src = topic_stream(spark, source_dir, "purchases", file_glob, max_files_per_trigger)
-    balances = (reward_balances_stream(src).writeStream.format("parquet")
-                .option("path", paths.output("reward_totals"))
-                .option("checkpointLocation", paths.checkpoint("reward_totals"))
-                .trigger(availableNow=True).start())
-    run_to_end(balances)
-    quarantine = (retail.invalid_cards(src).writeStream.format("parquet")
-                  .option("path", paths.output("quarantine"))
-                  .option("checkpointLocation", paths.checkpoint("quarantine"))
-                  .trigger(availableNow=True).start())
-    run_to_end(quarantine)
-    return spark.read.parquet(paths.output("reward_totals"))
+from keyline.sources.sinks import read_batches
+from keyline.sources.topics import SCHEMAS
+from keyline.streaming.held import HeldJob, Moment, run_held_job, source_partitions
+from keyline.streaming.runner import StreamPaths, new_paths
+
+BALANCE = ("customer_id string, reward_key string, topic_partition int, log_offset bigint, log_time timestamp, purchase_total double, "
+           "points bigint, total_points bigint")
+NEEDED = ["customer_id", "first_name", "last_name", "topic_partition", "log_offset", "log_time", "price", "quantity"]
+PURCHASE = ", ".join(f"{c} {SCHEMAS['purchases'][c].dataType.simpleString()}" for c in NEEDED)
+QUARANTINE = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["purchases"]) + ", reason string"
+
+
+def add_balances(moment: Moment, held: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Balances of the purchases whose predecessors are known by now; null cards go to quarantine at once."""
+    new = moment.of("purchases")
+    purchases = held["waiting"].unionByName(retail.valid_cards(new).select(NEEDED))
+    ready = F.unix_micros("log_time") < moment.passed["purchases"]
+    # Valid cards are what the batch job asks for; here they have been checked.
+    balances = retail.reward_totals_from(purchases.where(ready).withColumn("credit_card_number", F.lit("")))
+    before = held["totals"].select("customer_id", F.col("total_points").alias("_before"))
+    balances = balances.join(before, "customer_id", "left").withColumn("total_points", F.col("total_points") + F.coalesce("_before", F.lit(0))).drop("_before")
+    points = purchases.where(ready).select("customer_id", retail.C.reward_points(retail.C.purchase_total("price", "quantity")).alias("total_points"))
+    totals = held["totals"].unionByName(points).groupBy("customer_id").agg(F.sum("total_points").alias("total_points"))
+    return {"reward_totals": balances.withColumn("done", F.lit(True)), "waiting": purchases.where(~ready), "totals": totals,
+            "quarantine": retail.invalid_cards(new).select([c.split()[0] for c in QUARANTINE.split(", ")])}
+
+
+JOB = HeldJob(["purchases"], {"reward_totals": f"{BALANCE}, done boolean", "waiting": PURCHASE, "totals": "customer_id string, total_points bigint",
+                              "quarantine": QUARANTINE}, add_balances, ["totals"])
+
+
+def run_reward_totals_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, partitions: Mapping[str, Sequence[int]],
+                             file_globs: Mapping[str, str] | None = None, max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
+    """Process all available purchase files; returns the reward balance table so far."""
+    return run_held_job(spark, JOB, source_dir, paths, partitions, file_globs, max_files_per_trigger, ended)
+
+
+def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Purchases without a card number, each once."""
+    return read_batches(spark, paths.output("quarantine"), QUARANTINE).drop("batch_id")
 
 
 def reward_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reward balances computed by the streaming job from the purchase topic table."""
-    paths = new_paths(spark, "reward_totals_stream")
-    out = run_reward_totals_stream(spark, tables_dir, paths, file_glob="purchases.parquet")
-    return out.select(*[F.col(c.split()[0]) for c in OUTPUT_SCHEMA.split(", ")])
+    return run_reward_totals_stream(spark, tables_dir, new_paths(spark, "reward_totals_stream"), source_partitions(spark, tables_dir, ["purchases"]),
+                                    {"purchases": "purchases.parquet"}).select([c.split()[0] for c in BALANCE.split(", ")])

@@ -1,155 +1,127 @@
-"""Stock performance as streaming state, and alerts on wall-clock ticks.
-
-Per symbol the state holds the last 20 share prices and share counts and the
-arrival position of the last trade applied (so a replayed copy is skipped).
-Each trade with a price yields its performance row: moving averages over the
-last 20 trades and percent differentials against the 20 before it.
-
-The wall-clock alert job runs the same state on a 10-second processing-time
-trigger; every micro-batch is a tick. It keeps the latest performance row per
-symbol in a stored table (one snapshot folder per batch id, so a re-executed
-batch rewrites the same rows) and appends, for that tick, every symbol whose
-latest price or volume differential reaches the threshold.
+"""Stock performance as a stream, and alerts on ticks of the wall clock.
+
+Performance rows compare a trade with the 20 before it in arrival order. A trade
+waits until every source partition has passed its arrival, so that order is known;
+the job keeps the last 20 trades of each symbol for the trades to come.
+
+Alerts don't wait. A clock makes a micro-batch on every tick, with new trades or
+without. Each symbol's last 21 trades are kept in arrival order, whatever order they
+came in, and the latest of them is compared with the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyline.functions import columns as C
+from keyline.operators import ranking, scans
 from keyline.plans import trading
-from keyline.streaming.runner import StreamPaths, new_paths, run_to_end, topic_stream
+from keyline.sources.sinks import read_batch, read_batches, write_batch
+from keyline.sources.topics import ARRIVAL, RECORD_ID, arrival_struct
+from keyline.streaming.held import SOURCE, HeldJob, Moment, read_state, run_held_job, source_partitions, topic_streams, with_clock
+from keyline.streaming.runner import StreamPaths, new_paths, new_records
 
 N = trading.LOOKBACK
-PERF_SCHEMA = ("symbol string, topic_partition int, log_offset bigint, log_time timestamp, "
-               "current_price double, current_share_volume int, price_differential double, "
-               "share_differential double, current_average_price double, "
-               "current_average_volume double")
-STATE_SCHEMA = ("prices array<double>, volumes array<double>, last_us bigint, "
-                "last_partition int, last_offset bigint")
-
-
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    df = pd.concat(list(batches), ignore_index=True)
-    df = df.drop_duplicates(["topic_partition", "log_offset"])
-    df["at_us"] = df["log_time"].astype("datetime64[us]").astype("int64")
-    df = df.sort_values(["at_us", "topic_partition", "log_offset"], kind="stable")
-    if state.exists:
-        prices, volumes, last_us, last_p, last_o = state.get
-        prices, volumes = list(prices), list(volumes)
-        last = (last_us, last_p, last_o)
-    else:
-        prices, volumes, last = [], [], None
-    out = []
-    for r in df.itertuples(index=False):
-        pos = (r.at_us, r.topic_partition, r.log_offset)
-        if last is not None and pos <= last:
-            continue
-        price, vol = float(r.share_price), float(r.shares)
-        prev_p, prev_v = prices[-N:], volumes[-N:]
-        full = len(prev_p) == N
-        price_diff = (price / (sum(prev_p) / N) - 1) * 100 if full else 0.0
-        share_diff = (vol / (sum(prev_v) / N) - 1) * 100 if full else 0.0
-        prices, volumes = (prices + [price])[-N:], (volumes + [vol])[-N:]
-        have = len(prices) == N
-        out.append((key[0], r.topic_partition, r.log_offset, r.log_time, price, int(r.shares),
-                    price_diff, share_diff, float(np.mean(prices)) if have else None,
-                    float(np.mean(volumes)) if have else None))
-        last = pos
-    if not out:
-        return
-    state.update((prices, volumes, int(last[0]), int(last[1]), int(last[2])))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in PERF_SCHEMA.split(", ")])
-
-
-def performance_stream(trades: DataFrame) -> DataFrame:
-    """Streaming transformation: the performance row of every trade with a price."""
-    valid = trades.where(F.col("symbol").isNotNull() & F.col("share_price").isNotNull()).select(
-        "symbol", "topic_partition", "log_offset", "log_time", "share_price", "shares")
-    return valid.groupBy("symbol").applyInPandasWithState(
-        _step, PERF_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_performance_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                           file_glob: str | None = None) -> DataFrame:
-    """Apply all available trade files; return every emitted performance row."""
-    src = topic_stream(spark, source_dir, "trades", file_glob)
-    q = (performance_stream(src).writeStream.format("parquet")
-         .option("path", paths.output("performance"))
-         .option("checkpointLocation", paths.checkpoint("performance"))
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    return spark.read.parquet(paths.output("performance"))
+TRADE = "symbol string, topic_partition int, log_offset bigint, log_time timestamp, share_price double, shares int"
+FIELDS = [c.split()[0] for c in TRADE.split(", ")]
+STATS = ["price_differential", "share_differential", "current_average_price", "current_average_volume"]
+ALERTS = ("tick timestamp, symbol string, current_price double, current_share_volume int, price_differential double, share_differential double, "
+          "current_average_price double, current_average_volume double")
+
+
+def priced(trades: DataFrame) -> DataFrame:
+    return trades.where("symbol is not null and share_price is not null").select(FIELDS)
+
+
+def last_trades(trades: DataFrame, n: int) -> DataFrame:
+    """Each symbol's last ``n`` trades in arrival order."""
+    return ranking.top_k(trades, ["symbol"], [F.col(c).desc() for c in ARRIVAL], n).select(FIELDS)
+
+
+def _performance(trades: DataFrame) -> DataFrame:
+    return trading.performance_from(scans.segmented(trades, ["symbol"], C.bucket_of("log_time", trading.SEGMENT_SECONDS)))
+
+
+def track_performance(moment: Moment, held: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The statistics of all trades whose predecessors are known by now."""
+    trades, before = held["performance"].select(FIELDS).unionByName(priced(moment.of("trades"))), held["last_trades"]
+    ready = F.unix_micros("log_time") < moment.passed["trades"]
+    known = trades.where(ready).withColumn("done", F.lit(True)).unionByName(before.withColumn("done", F.lit(False)))
+    waiting = trades.where(~ready).select(*FIELDS, *[F.lit(None).cast("double").alias(c) for c in STATS], F.lit(False).alias("done"))
+    return {"performance": _performance(known).where("done").select(*FIELDS, *STATS, "done").unionByName(waiting),
+            "last_trades": last_trades(known, N)}
+
+
+PERFORMANCE = HeldJob(["trades"], {
+    "performance": f"{TRADE}, {', '.join(f'{c} double' for c in STATS)}, done boolean", "last_trades": TRADE}, track_performance, ["last_trades"])
+
+
+def run_performance_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, partitions: Mapping[str, Sequence[int]],
+                           file_globs: Mapping[str, str] | None = None, ended: bool = True) -> DataFrame:
+    """Apply all available trade files; returns the performance row of every trade so far."""
+    return run_held_job(spark, PERFORMANCE, source_dir, paths, partitions, file_globs, ended=ended)
 
 
 def read_performance_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Query the stored per-symbol state of a running or finished performance job."""
-    state = spark.read.format("statestore").load(paths.checkpoint("performance"))
-    values = state.select(F.col("key.symbol").alias("symbol"), "value.*")
-    # The stored value wraps the state struct (plus bookkeeping) in one field.
-    inner = [c for c in values.columns if c != "symbol"][0]
-    return values.select("symbol", f"{inner}.*")
+    """Each symbol's last 20 prices and share counts, oldest first, and the position of the last trade."""
+    trades = read_state(spark, PERFORMANCE, paths, "last_trades").groupBy("symbol").agg(
+        F.array_sort(F.collect_list(F.struct(*ARRIVAL, "share_price", F.col("shares").cast("double").alias("shares")))).alias("t"))
+    last = F.element_at("t", -1)
+    return trades.select("symbol", F.col("t.share_price").alias("prices"), F.col("t.shares").alias("volumes"), F.unix_micros(last["log_time"]).alias("last_us"),
+                         last["topic_partition"].alias("last_partition"), last["log_offset"].alias("last_offset"))
 
 
 def tick_alerts(paths: StreamPaths, threshold: float = trading.ALERT_THRESHOLD):
-    """The ``foreachBatch`` body of the wall-clock job: one micro-batch is one tick."""
+    """The ``foreachBatch`` body of the alert job: one micro-batch is one tick."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tick = F.current_timestamp()
-        latest_in_batch = batch.withColumn("_r", F.row_number().over(
-            Window.partitionBy("symbol").orderBy(F.col("log_time").desc(),
-                                                 F.col("topic_partition").desc(),
-                                                 F.col("log_offset").desc()))).where("_r = 1")
-        latest_in_batch = latest_in_batch.drop("_r")
-        try:
-            before = spark.read.parquet(paths.output("latest")).where(F.col("batch_id") < batch_id)
-            prev_id = before.agg(F.max("batch_id")).first()[0]
-            before = before.where(F.col("batch_id") == prev_id).drop("batch_id")
-            table = before.join(latest_in_batch.select("symbol"), "symbol", "left_anti") \
-                .unionByName(latest_in_batch)
-        except AnalysisException:
-            table = latest_in_batch
-        table.write.mode("overwrite").parquet(f"{paths.output('latest')}/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{paths.output('latest')}/batch_id={batch_id}")
-        alerts = stored.where((F.col("price_differential") >= threshold) |
-                              (F.col("share_differential") >= threshold))
-        alerts.select(tick.alias("tick"), *[c for c in stored.columns]).write.mode(
-            "overwrite").parquet(f"{paths.output('alerts')}/batch_id={batch_id}")
+        spark, folder = batch.sparkSession, paths.output("last_trades")
+        new = new_records(batch.where("log_offset is not null"), paths, batch_id, [SOURCE, *RECORD_ID])
+        write_batch(last_trades(read_batch(spark, folder, batch_id - 1, TRADE).unionByName(priced(new)), N + 1), folder, batch_id)
+        row = F.struct(F.col("share_price").alias("current_price"), F.col("shares").alias("current_share_volume"), *STATS)
+        latest = _performance(read_batch(spark, folder, batch_id, TRADE)).groupBy("symbol").agg(F.max_by(row, arrival_struct()).alias("p"))
+        reached = (F.col("price_differential") >= threshold) | (F.col("share_differential") >= threshold)
+        write_batch(latest.select(F.current_timestamp().alias("tick"), "symbol", "p.*").where(reached), paths.output("alerts"), batch_id)
+
     return step
 
 
-def run_wallclock_alerts(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                         file_glob: str | None = None, every: str = "10 seconds") -> DataFrame:
-    """Stream trades on a wall-clock trigger until all available input is processed."""
-    src = topic_stream(spark, source_dir, "trades", file_glob)
-    q = (performance_stream(src).writeStream.foreachBatch(tick_alerts(paths))
-         .option("checkpointLocation", paths.checkpoint("alerts"))
-         .trigger(processingTime=every).start())
+def start_wallclock_alerts(spark: SparkSession, source_dir: str, paths: StreamPaths, file_globs: Mapping[str, str] | None = None, every: str = "10 seconds"):
+    """Start the alert job; returns its running query, which the caller stops."""
+    stream = with_clock(topic_streams(spark, ["trades"], source_dir, file_globs))
+    return (stream.writeStream.foreachBatch(tick_alerts(paths)).option("checkpointLocation", paths.checkpoint("alerts"))
+            .trigger(processingTime=every).start())
+
+
+def run_wallclock_alerts(spark: SparkSession, source_dir: str, paths: StreamPaths, file_globs: Mapping[str, str] | None = None,
+                         every: str = "10 seconds", quiet_ticks: int = 1) -> DataFrame:
+    """Run the alert job until all available trades are read and ``quiet_ticks`` ticks came without new ones."""
+    query = start_wallclock_alerts(spark, source_dir, paths, file_globs, every)
     try:
-        q.processAllAvailable()
+        quiet, seen = 0, -1
+        while quiet < quiet_ticks and query.isActive:
+            query.awaitTermination(0.2)
+            progress = query.lastProgress
+            if progress and progress["batchId"] > seen:
+                seen = progress["batchId"]
+                quiet = quiet + 1 if all(s["numInputRows"] == 0 for s in progress["sources"] if "FileStream" in s["description"]) else 0
     finally:
-        q.stop()
-    return spark.read.parquet(paths.output("alerts"))
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return read_batches(spark, paths.output("alerts"), ALERTS)
 
 
 def stock_alerts_wallclock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts emitted on 10-second wall-clock ticks while the trade topic streams in."""
-    out = run_wallclock_alerts(spark, tables_dir, new_paths(spark, "stock_alerts_wallclock"),
-                               file_glob="trades.parquet")
-    return out.select("tick", "symbol", "current_price", "current_share_volume",
-                      "price_differential", "share_differential", "current_average_price",
-                      "current_average_volume")
+    out = run_wallclock_alerts(spark, tables_dir, new_paths(spark, "stock_alerts_wallclock"), {"trades": "trades.parquet"})
+    return out.drop("batch_id")
 
 
 def stock_performance_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The performance job's per-symbol state after all trades, read from its state store."""
+    """The performance job's per-symbol state after all trades, read back."""
     paths = new_paths(spark, "stock_performance_state_stream")
-    run_performance_stream(spark, tables_dir, paths, file_glob="trades.parquet")
+    run_performance_stream(spark, tables_dir, paths, source_partitions(spark, tables_dir, ["trades"]), {"trades": "trades.parquet"})
     return read_performance_state(spark, paths)
-

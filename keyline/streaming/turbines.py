@@ -1,125 +1,74 @@
-"""Turbine twins as streaming state, swept by a wall-clock timer.
-
-Reported states (with the generated shutdown states) and desired states arrive
-as one stream keyed by turbine. Per turbine the state holds the latest desired
-and latest reported state; every input emits the pair after applying it. A
-processing-time timeout fires every 5 minutes per turbine and deletes a twin
-whose reported state time is 7 or more days before the wall clock; the timer
-is set again after each input.
+"""Turbine twins as a streaming job, with a sweep of stale twins on the wall clock.
+
+Every input emits its turbine's latest desired and reported state. An input waits
+until all source partitions have passed its arrival; then the batch job's segmented
+scan applies it. The job carries each turbine's twin. Every 5 minutes of wall-clock
+time it deletes twins whose last report is 7 or more days old.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyline.functions import columns as C
 from keyline.plans import turbines
-from keyline.streaming.runner import StreamPaths, new_paths, run_to_end, topic_stream
-
-SWEEP_MS = 5 * 60 * 1000
-FIELDS = turbines.STATE_FIELDS
-SIDES = ("desired", "reported")
-STATE_SCHEMA = ", ".join(
-    f"{side}_{f} {'double' if f == 'wind_speed_mph' else 'string'}" for side in SIDES
-    for f in FIELDS)
-OUTPUT_SCHEMA = ("topic_partition int, log_offset bigint, pos int, turbine_id bigint, "
-                 + STATE_SCHEMA)
-
-
-def _stale(reported_time: str | None, now_ms: int) -> bool:
-    if not reported_time:
-        return False
-    try:
-        t = dt.datetime.fromisoformat(reported_time.replace("Z", "+00:00"))
-    except ValueError:
-        return False
-    age_ms = now_ms - int(t.timestamp() * 1000)
-    return age_ms >= turbines.TWIN_TTL_SECONDS * 1000
-
-
-def _twin_step(key, batches: Iterator[pd.DataFrame], state: GroupState, sweep_ms: int | None):
-    if state.hasTimedOut:
-        if state.exists and _stale(state.get[STATE_COLS.index("reported_state_time")],
-                                   state.getCurrentProcessingTimeMs()):
-            state.remove()
-        else:
-            state.setTimeoutDuration(sweep_ms)
-        return
-    df = pd.concat(list(batches), ignore_index=True)
-    df = df.drop_duplicates(["topic_partition", "log_offset", "pos"])
-    df["_us"] = df["log_time"].astype("datetime64[us]").astype("int64")
-    df = df.sort_values(["_us", "topic_partition", "log_offset", "pos"], kind="stable")
-    cur = dict(zip(STATE_COLS, state.get)) if state.exists else {c: None for c in STATE_COLS}
-    out = []
-    for row in df.itertuples(index=False):
-        side = "desired" if row.state_type == "DESIRED" else "reported"
-        for f in FIELDS:
-            cur[f"{side}_{f}"] = getattr(row, f)
-        out.append({"topic_partition": row.topic_partition, "log_offset": row.log_offset,
-                    "pos": row.pos, "turbine_id": key[0], **cur})
-    state.update(tuple(cur[c] for c in STATE_COLS))
-    if sweep_ms:
-        state.setTimeoutDuration(sweep_ms)
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
-
-
-STATE_COLS = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
-
-
-def twins_stream(states: DataFrame, sweep_ms: int | None = SWEEP_MS) -> DataFrame:
-    """Streaming transformation: the twin pair after every input.
-
-    With ``sweep_ms`` a wall-clock timer per turbine deletes stale twins. Such
-    timers keep a query busy with timer-only micro-batches, so runs that should
-    stop when the input is exhausted (``availableNow``) pass ``None``.
-    """
-    inputs = turbines.twin_inputs_from(states)
-
-    def step(key, batches, state):
-        return _twin_step(key, batches, state, sweep_ms)
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if sweep_ms else GroupStateTimeout.NoTimeout
-    stepped = inputs.groupBy("turbine_id").applyInPandasWithState(
-        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
-
-    def side(name: str):
-        cols = [F.col(f"{name}_{f}").alias(f) for f in FIELDS]
-        return F.when(F.col(f"{name}_power").isNotNull() | F.col(f"{name}_state_time").isNotNull(),
-                      F.struct(*cols)).alias(name)
-    return stepped.select("topic_partition", "log_offset", "pos", "turbine_id",
-                          side("desired"), side("reported"))
-
-
-def run_digital_twins_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                             file_glob: str | None = None) -> DataFrame:
-    """Apply all available turbine files to the twin state and return the emitted pairs."""
-    src = topic_stream(spark, source_dir, "turbine_states", file_glob)
-    q = (twins_stream(src, sweep_ms=None).writeStream.format("parquet")
-         .option("path", paths.output("twins"))
-         .option("checkpointLocation", paths.checkpoint("twins"))
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    return spark.read.parquet(paths.output("twins"))
-
-
-def start_digital_twins_service(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                                every: str = "10 seconds", sweep_ms: int = SWEEP_MS):
-    """Run the twin job continuously, with the 5-minute stale-twin sweep armed.
+from keyline.sources.topics import SCHEMAS
+from keyline.streaming.held import SOURCE, HeldJob, Moment, advance, run_held_job, source_partitions, topic_streams, with_clock
+from keyline.streaming.runner import StreamPaths, new_paths
+
+SWEEP_SECONDS = 5 * 60
+TWIN = "turbine_id bigint, desired struct<{0}>, reported struct<{0}>".format("state_time:string,wind_speed_mph:double,power:string,state_type:string")
+STATE = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["turbine_states"])
+
+
+def twin_job(now: Callable[[], float] | None = None, sweep_seconds: float = SWEEP_SECONDS) -> HeldJob:
+    """Twins for each input; ``now`` is the wall clock in seconds since 1970, and without one nothing is swept."""
+
+    def step(moment: Moment, held: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        states = held["waiting"].unionByName(moment.of("turbine_states").drop(SOURCE).select([f.name for f in SCHEMAS["turbine_states"]]))
+        ready, twins = F.unix_micros("log_time") < moment.passed["turbine_states"], held["twin_states"]
+        pairs = turbines.digital_twins_from(states.where(ready)).join(
+            twins.select("turbine_id", F.col("desired").alias("_d"), F.col("reported").alias("_r")), "turbine_id", "left")
+        pairs = pairs.select("topic_partition", "log_offset", "pos", "turbine_id", F.coalesce("desired", "_d").alias("desired"),
+                             F.coalesce("reported", "_r").alias("reported"), F.lit(True).alias("done"))
+        final = turbines.final_twins_from(states.where(ready)).withColumn("_new", F.lit(1)).unionByName(twins.withColumn("_new", F.lit(0)))
+        latest = final.groupBy("turbine_id").agg(*[
+            F.max_by(side, F.when(F.col(side).isNotNull(), F.col("_new"))).alias(side) for side in ("desired", "reported")])
+        swept = held["sweeps"]
+        if now is not None:
+            last, clock = swept.agg(F.max("swept_at")).first()[0], now()
+            if last is None or clock - last >= sweep_seconds:
+                latest = turbines.fresh_twins(latest, F.timestamp_seconds(F.lit(clock)))
+                swept = swept.sparkSession.createDataFrame([(clock,)], "swept_at double")
+        return {"digital_twins": pairs, "waiting": states.where(~ready), "twin_states": latest, "sweeps": swept}
+
+    return HeldJob(["turbine_states"], {
+        "digital_twins": f"topic_partition int, log_offset bigint, pos int, {TWIN}, done boolean", "waiting": STATE, "twin_states": TWIN,
+        "sweeps": "swept_at double"}, step, ["twin_states"])
+
+
+def run_digital_twins_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, partitions: Mapping[str, Sequence[int]],
+                             file_globs: Mapping[str, str] | None = None, ended: bool = True, now: Callable[[], float] | None = None) -> DataFrame:
+    """Apply all available turbine files to the twins; returns the pairs emitted so far."""
+    return run_held_job(spark, twin_job(now), source_dir, paths, partitions, file_globs, ended=ended)
+
+
+def start_digital_twins_service(spark: SparkSession, source_dir: str, paths: StreamPaths, partitions: Mapping[str, Sequence[int]],
+                                every: str = "10 seconds", sweep_seconds: float = SWEEP_SECONDS):
+    """Run the twin job continuously with its sweep, which comes without new input too.
 
     Returns the running query; the caller stops it.
     """
-    src = topic_stream(spark, source_dir, "turbine_states")
-    return (twins_stream(src, sweep_ms=sweep_ms).writeStream.format("parquet")
-            .option("path", paths.output("twins"))
-            .option("checkpointLocation", paths.checkpoint("twins"))
-            .trigger(processingTime=every).start())
+    stream = with_clock(topic_streams(spark, ["turbine_states"], source_dir))
+    return (stream.writeStream.foreachBatch(advance(twin_job(time.time, sweep_seconds), paths, partitions))
+            .option("checkpointLocation", paths.checkpoint("held")).trigger(processingTime=every).start())
 
 
 def digital_twins_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twin pairs emitted by the streaming job over the turbine topic."""
-    return run_digital_twins_stream(spark, tables_dir, new_paths(spark, "digital_twins_stream"),
-                                    file_glob="turbine_states.parquet")
+    return run_digital_twins_stream(spark, tables_dir, new_paths(spark, "digital_twins_stream"), source_partitions(spark, tables_dir, ["turbine_states"]),
+                                    {"turbine_states": "turbine_states.parquet"})
