@@ -17,6 +17,7 @@ from keyline.sources import sinks
 from keyline.streaming.runner import StreamPaths, new_paths, new_records, run_to_end, topic_stream
 
 WINDOW_KEY = ["customer_id", "symbol", "industry", "window_start"]
+COUNTS = "customer_id string, symbol string, industry string, window_start timestamp, window_end timestamp, summary_count bigint"
 
 
 def window_counts(trades: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def window_counts(trades: DataFrame) -> DataFrame:
 
 def stored_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The window table: each window's counts from all micro-batches, summed."""
-    rows = spark.read.parquet(paths.output("counts"))
+    rows = sinks.read_batches(spark, paths.output("counts"), COUNTS)
     return rows.groupBy(*WINDOW_KEY, "window_end").agg(F.sum("summary_count").alias("summary_count"))
 
 

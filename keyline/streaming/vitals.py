@@ -12,8 +12,8 @@ Each micro-batch (``foreachBatch``) takes the records that no earlier one held a
    can count there any more, however far one partition lags behind.
 
 Every stored piece is written under the batch id, so a re-executed micro-batch
-writes the same rows. Reading the job's result sums the counts of all windows that
-have closed by the greatest pulse time read so far.
+writes the same rows. When the input has ended, the windows that have closed by the
+greatest pulse time but not by every source partition's are emitted too.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from keyline.streaming.runner import StreamPaths, new_paths, new_records, run_to
 
 FLAGGED_SCHEMA = ("topic_partition int, log_offset bigint, patient_id bigint, event_time timestamp, "
                   "window_start timestamp, window_end timestamp, is_late boolean, batch_id bigint")
-COUNT_SCHEMA = ("patient_id bigint, window_start timestamp, window_end timestamp, bpm bigint, "
-                "latest_pulse timestamp, batch_id bigint")
+WINDOW_SCHEMA = "patient_id bigint, window_start timestamp, window_end timestamp, bpm bigint, latest_pulse timestamp"
+COUNT_SCHEMA = f"{WINDOW_SCHEMA}, batch_id bigint"
 REACHED_SCHEMA = "topic_partition int, max_us bigint, batch_id bigint"
 EMITTED_SCHEMA = "upto_us bigint, batch_id bigint"
 MICROS = 1_000_000
@@ -90,24 +90,36 @@ def update_counts(paths: StreamPaths, limit: int = vitals.HIGH_BPM,
     return step
 
 
-def closed_windows(spark: SparkSession, paths: StreamPaths, limit: int = vitals.HIGH_BPM,
-                   grace_seconds: int = vitals.GRACE_SECONDS) -> DataFrame:
-    """High-pulse windows closed by the greatest pulse time read so far."""
-    stored = spark.read.schema(REACHED_SCHEMA).parquet(paths.output("reached"))
-    newest = stored.agg(F.max("max_us")).first()[0]
-    windows = _summed_windows(spark, paths, limit, grace_seconds, newest or 0)
-    return windows if newest is not None else windows.limit(0)
+def emit_rest(spark: SparkSession, paths: StreamPaths, limit: int = vitals.HIGH_BPM, grace_seconds: int = vitals.GRACE_SECONDS) -> None:
+    """Emit the windows held back for lagging source partitions, none of which sends any more."""
+    last = sinks.read_batches(spark, paths.output("emitted_upto"), "upto_us bigint").agg(F.max("batch_id"), F.max("upto_us")).first()
+    newest = sinks.read_batches(spark, paths.output("reached"), "topic_partition int, max_us bigint").agg(F.max("max_us")).first()[0]
+    if newest is not None:
+        sinks.write_batch(_summed_windows(spark, paths, limit, grace_seconds, newest, last[1]), paths.output("high_pulse_rest"), last[0])
+
+
+def emitted_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every window emitted so far; those of the input's end count only while it is the end."""
+    last = sinks.read_batches(spark, paths.output("emitted_upto"), "upto_us bigint").agg(F.max("batch_id")).first()[0]
+    rest = sinks.read_batches(spark, paths.output("high_pulse_rest"), WINDOW_SCHEMA).where(F.col("batch_id") == F.lit(last))
+    return sinks.read_batches(spark, paths.output("high_pulse"), WINDOW_SCHEMA).unionByName(rest).drop("batch_id")
 
 
 def run_high_pulse_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                          file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          file_glob: str | None = None, max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
+    """Process all available pulse files; returns the windows emitted so far.
+
+    ``ended`` says that no more files will come, so windows held back for lagging
+    partitions are emitted as well.
+    """
     src = topic_stream(spark, source_dir, "vital_signs", file_glob, max_files_per_trigger)
     q = (src.writeStream.foreachBatch(update_counts(paths))
          .option("checkpointLocation", paths.checkpoint("high_pulse"))
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return closed_windows(spark, paths)
+    if ended:
+        emit_rest(spark, paths)
+    return emitted_windows(spark, paths)
 
 
 def high_pulse_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
