@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from keyline.llm.batches import text_slices
+from keyline.llm.chunks import ChunkMemory
 from keyline.llm.vocabulary import load_vocabulary
 
 #: The character that stands for a space inside pieces.
@@ -29,15 +31,14 @@ class WordSegmenter:
     is refused.
     """
 
-    def __init__(self, model: bytes, limit: int = 1_000_000):
+    def __init__(self, model: bytes, limit_bytes: int = 150_000_000):
         self.processor = SentencePieceProcessor(model_proto=model)
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         if any(MARK in piece.lstrip(MARK) for piece in pieces):
             raise ValueError("pieces of this vocabulary cross word marks")
         self._space = np.array([self.processor.piece_to_id(MARK)], np.int32).tobytes()
         self._end = np.array([self.processor.eos_id()], np.int32).tobytes()
-        self._known: dict[str, bytes] = {}
-        self._limit = limit
+        self._memory = ChunkMemory(limit_bytes)
 
     def _segment(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words given without their leading mark, which the library puts back."""
@@ -54,12 +55,7 @@ class WordSegmenter:
                 found.append([word[1:] for word in _WORD.findall(" " + text)])
             else:
                 found.append(text.split(" "))
-        distinct = set().union(*found)
-        if len(self._known) + len(distinct) > self._limit:
-            self._known = {}
-        missing = list(distinct.difference(self._known))
-        self._known.update(zip(missing, self._segment(missing), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in found]
+        return [b"".join(ids) + self._end for ids in self._memory.join(found, set().union(*found), self._segment)]
 
 
 @lru_cache(maxsize=1)
@@ -97,16 +93,29 @@ def decode_pieces(encoded: DataFrame, model: Broadcast[bytes], ids: str = "ids")
     return encoded.withColumn("text", texts(ids)).drop(ids)
 
 
+def piece_digests(docs: DataFrame, model: Broadcast[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode and decode each text at once: (key, n_tokens, ids_sha256, decoded_sha256).
+
+    The digests are of the ids in decimal, joined by spaces, and of the decoded
+    text. Rows and empty texts are treated as in ``encode_pieces``.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = _segmenter(model.value)
+        for batch, texts in text_slices(batches):
+            counts, digests, decoded = [], [], []
+            for found in segmenter.encode(texts):
+                ids = np.frombuffer(found, np.int32).tolist()
+                counts.append(len(ids))
+                digests.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+                decoded.append(hashlib.sha256(segmenter.processor.decode(ids).encode()).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests), pa.array(decoded)],
+                                             [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(rows, f"`{key}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def document_piece_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Length and digest of every document's piece ids, and the digest of the text they decode to."""
-    model = load_vocabulary(spark, "piece_bpe_32k.model")
-    encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet"), model)
-    digests = encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        "ids",
-    )
-    return decode_pieces(digests, model).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    return piece_digests(spark.read.parquet(f"{tables}/documents.parquet"), load_vocabulary(spark, "piece_bpe_32k.model"))

@@ -1,5 +1,6 @@
 """Token operators give exactly what the tokenizer libraries give."""
 
+import hashlib
 import math
 import zlib
 
@@ -8,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from keyline.llm import id_files, packing, range_coder, sentence_pieces, token_counts
+from keyline.llm import chunks, id_files, packing, range_coder, sentence_pieces, token_counts
 
 
 def expected_ids(path, docs):
@@ -111,7 +112,31 @@ def test_packing_is_close_to_the_least_number_of_bins():
 @pytest.mark.parametrize("run", [
     lambda d, v: token_counts.count_tokens(d, v("byte_bpe_50k.json")),
     lambda d, v: sentence_pieces.encode_pieces(d, v("piece_bpe_32k.model")),
+    lambda d, v: sentence_pieces.piece_digests(d, v("piece_bpe_32k.model")),
     lambda d, v: packing.pack_documents(d, v("byte_bpe_50k.json")),
 ])
 def test_an_empty_table_gives_no_rows(docs, vocabulary, run):
     assert run(docs.limit(0), vocabulary).collect() == []
+
+
+def test_piece_digests_are_those_of_ids_and_decoded_text(docs, vocabulary):
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = {r.doc_id: r.ids for r in sentence_pieces.encode_pieces(docs, model).collect()}
+    decoded = {r.doc_id: r.text for r in sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, model), model).collect()}
+    for row in sentence_pieces.piece_digests(docs, model).collect():
+        ids = encoded[row.doc_id]
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(decoded[row.doc_id].encode()).hexdigest()
+
+
+def test_chunk_memory_is_bounded_and_keeps_no_long_chunks():
+    """Invented texts: many distinct words, then a text without any space."""
+    asked = []
+    table = chunks.ChunkTable(lambda some: asked.extend(some) or [len(c) for c in some], limit_bytes=100_000)
+    texts = [" ".join(f"word{i}{j}" for j in range(100)) for i in range(50)] + ["\u4e2d" * 5000] * 2
+    for text in texts:
+        assert sum(table.values([text])[0]) == len(text)
+        assert len(table._memory._values) <= 500 and max(map(len, table._memory._values), default=0) <= chunks.LONGEST_CHUNK
+    table.values([texts[-3]])
+    assert len([c for c in asked if len(c) == 5000]) == 2 and len(asked) <= 5000 + 2
