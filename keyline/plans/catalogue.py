@@ -279,13 +279,6 @@ def season_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season_counts_from(enriched)
 
 
-def retained_windows(counts: DataFrame, as_of: Column,
-                     retention_seconds: int = CHANGE_RETENTION_SECONDS) -> DataFrame:
-    """Stored windows still readable at ``as_of``: started within the retention period."""
-    return counts.where(F.unix_micros("window_start") >
-                        F.unix_micros(as_of) - retention_seconds * 1_000_000)
-
-
 def encode_season_count_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hourly count's composite key (title, season) as a JSON message key."""
     counts = season_change_counts(spark, tables_dir)

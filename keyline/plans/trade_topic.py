@@ -144,22 +144,12 @@ def _stored_keys(spark: SparkSession, table_dir: str, batch_id: str) -> DataFram
 
 
 def upsert_trade_records(spark: SparkSession, tables_dir: str,
-                         table_dir: str | None = None) -> DataFrame:
-    """Load the trade table into a stored table in overlapping and repeated batches.
+                         table_dir: str | None = None, batch_id: str = "trades") -> DataFrame:
+    """Load the trade table into a stored table that holds each record once, and return that table.
 
-    The batches are the records up to the middle of the append-time range,
-    those from the middle on (the two overlap at the middle), all records again
-    as a replay, and the first batch once more as a rerun: the stored table
-    still holds each record once.
+    Other batches may already have stored some of the records; loading the
+    same ``batch_id`` again replaces what it stored.
     """
     table_dir = table_dir or f"{job_dir(spark, 'upsert_trade_records')}/trades"
-    trades = topics.read_table(spark, tables_dir, "trades")
-    lo, hi = trades.agg(F.min(F.unix_micros("log_time")), F.max(F.unix_micros("log_time"))).first()
-    if lo is None:
-        return trades.select(*TRADE_COLUMNS)
-    mid = F.timestamp_micros(F.lit((lo + hi) // 2))
-    early = trades.where(F.col("log_time") <= mid)
-    late = trades.where(F.col("log_time") >= mid)
-    for bid, part in (("early", early), ("late", late), ("replay", trades), ("early", early)):
-        upsert_records(spark, part, table_dir, bid)
-    return spark.read.parquet(table_dir).select(*TRADE_COLUMNS)
+    upsert_records(spark, topics.read_table(spark, tables_dir, "trades"), table_dir, batch_id)
+    return spark.read.schema(topics.SCHEMAS["trades"]).parquet(table_dir).select(*TRADE_COLUMNS)

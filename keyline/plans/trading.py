@@ -271,14 +271,6 @@ def forward_with_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "log_offset", "shares", "share_price", "transaction_timestamp")
 
 
-def latest_trade_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The remembered state of the forwarding job: each symbol's latest trade."""
-    df = trades(spark, tables_dir)
-    return tables.latest_by_key(df, ["symbol"], topics.arrival_struct(),
-                                ["topic_partition", "log_offset", "log_time", "shares",
-                                 "share_price", "transaction_timestamp"])
-
-
 def cogroup_clicks_trades(spark: SparkSession, tables_dir: str,
                           every_seconds: int = HOUR) -> DataFrame:
     """On each tick, every symbol with clicks and trades so far, with all of both, in order.
@@ -377,7 +369,7 @@ def trade_counts_with_names(spark: SparkSession, tables_dir: str,
     """One-minute trade counts per customer, symbol and industry, with names looked up.
 
     Counting first shrinks the trades to one row per window before the two
-    lookups; each lookup is broadcast only after its size is checked.
+    lookups, which are plain joins.
     """
     keys = ["customer_id", "symbol", "industry"]
     counts = windows.windowed_counts(trades(spark, tables_dir), keys, "transaction_timestamp",

@@ -13,7 +13,7 @@ not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions import columns as C
@@ -108,17 +108,28 @@ def vital_alerts(spark: SparkSession, tables_dir: str,
 def vital_pair_counts(spark: SparkSession, tables_dir: str,
                       within_seconds: float = VITAL_JOIN_SECONDS,
                       size_seconds: float = WINDOW_SECONDS) -> DataFrame:
-    """Pulse-temperature pairs within 60 s, counted per patient per minute of the later time."""
-    pulses = pulses_from(vitals(spark, tables_dir, PULSE_TOPIC)).select(
-        "patient_id", F.col("event_time").alias("p_time"))
-    temps = vitals(spark, tables_dir, TEMP_TOPIC).where(F.col("event_time").isNotNull()).select(
-        "patient_id", F.col("event_time").alias("t_time"))
-    pairs = joins.band_join(pulses, temps, ["patient_id"], "p_time", "t_time",
-                            within_seconds, within_seconds)
-    pairs = pairs.withColumn("pair_time", F.greatest("p_time", "t_time"))
-    counts = windows.windowed_counts(pairs, ["patient_id"], "pair_time", size_seconds,
-                                     count_col="pair_count")
-    return counts.select("patient_id", "window_start", "window_end", "pair_count")
+    """Pulse-temperature pairs within 60 s, counted per patient per minute of the later time.
+
+    No pair is built. At each of a patient's moments, a pulse pairs with the
+    temperatures at it or in the span before it, a temperature with the pulses
+    before it. Moments are summed per hour, next to the last span of the hour before.
+    """
+    readings = vitals(spark, tables_dir).where(F.col("event_time").isNotNull() & F.col("topic").isin(PULSE_TOPIC, TEMP_TOPIC))
+    moments = readings.groupBy("patient_id", F.unix_micros("event_time").alias("_us")).agg(
+        F.count_if(F.col("topic") == PULSE_TOPIC).alias("pulses"), F.count_if(F.col("topic") == TEMP_TOPIC).alias("temps"))
+    span, hour = int(within_seconds * 1_000_000), max(3600, int(within_seconds) + 1) * 1_000_000
+    own = moments.withColumn("_hour", F.floor(F.col("_us") / hour)).withColumn("_own", F.lit(True))
+    lead_in = own.where(F.pmod("_us", F.lit(hour)) >= hour - span).withColumn("_hour", F.col("_hour") + 1).withColumn("_own", F.lit(False))
+    before = Window.partitionBy("patient_id", "_hour").orderBy("_us").rangeBetween(-span, -1)
+
+    def earlier(name):
+        return F.coalesce(F.sum(name).over(before), F.lit(0))
+
+    pairs = own.unionByName(lead_in).withColumn(
+        "_pairs", F.col("pulses") * (F.col("temps") + earlier("temps")) + F.col("temps") * earlier("pulses")).where("_own and _pairs > 0")
+    minute = F.window(F.timestamp_micros("_us"), f"{int(size_seconds)} seconds")
+    return pairs.groupBy("patient_id", minute.alias("w")).agg(F.sum("_pairs").alias("pair_count")).select(
+        "patient_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pair_count")
 
 
 def repair_vital_times(spark: SparkSession, tables_dir: str,

@@ -4,9 +4,9 @@ One streaming query over the message dump; each micro-batch (``foreachBatch``):
 
 1. decodes the title versions and season-length changes that no earlier one held
    and appends them to stored logs;
-2. counts all stored changes with the title current at each change. A title or a
-   source partition may lag by any time and still decide which changes count, so
-   the counts never depend on where micro-batches are cut;
+2. counts the stored changes of the titles that it touches, with the title current at
+   each change. A title or a source partition may lag by any time and still decide
+   which changes count, so the counts never depend on where micro-batches are cut;
 3. upserts the windows whose row differs from the stored one into the window
    table, by (title, season, window).
 
@@ -32,12 +32,12 @@ WINDOW_SCHEMA = ("title_id bigint, season_id int, window_start timestamp, window
                  "change_count bigint, episode_count int, batch_id bigint")
 
 
-def _log(new: DataFrame, paths: StreamPaths, name: str, batch_id: int) -> DataFrame:
-    """Append the batch's rows to a stored log; returns the log up to this batch."""
+def _log(new: DataFrame, paths: StreamPaths, name: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Append the batch's rows to a stored log; returns the log up to this batch, and the batch's part."""
     sinks.append_batch(new, paths.output(name), batch_id)
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema)
     stored = new.sparkSession.read.schema(f"{kinds}, batch_id bigint").parquet(paths.output(name))
-    return stored.where(F.col("batch_id") <= batch_id).drop("batch_id")
+    return tuple(stored.where(part).drop("batch_id") for part in (F.col("batch_id") <= batch_id, F.col("batch_id") == batch_id))
 
 
 def _latest_rows(spark: SparkSession, paths: StreamPaths, batches: int | None = None) -> DataFrame:
@@ -58,16 +58,19 @@ def update_windows(paths: StreamPaths, size_seconds: int = cat.CHANGE_WINDOW_SEC
         wanted = batch.where(F.col("topic").isin(cat.TITLE_TOPIC, cat.CHANGE_TOPIC))
         msgs = new_records(wanted, paths, batch_id, ["topic", *topics.RECORD_ID])
         titles = decode.decode_json(msgs.where(F.col("topic") == cat.TITLE_TOPIC), cat.TITLE_SCHEMA)
-        versions = _log(titles.where("decodable").select(
+        versions, new_titles = _log(titles.where("decodable").select(
             F.col("value.id").alias("title_id"), F.col("value.title").alias("title"), *topics.ARRIVAL
         ).where(F.col("title_id").isNotNull()), paths, "titles", batch_id)
         decoded = decode.decode_json(msgs.where(F.col("topic") == cat.CHANGE_TOPIC), cat.CHANGE_SCHEMA)
-        changes = _log(cat.season_changes_from(decoded.where("decodable")), paths, "changes", batch_id)
+        changes, new_changes = _log(cat.season_changes_from(decoded.where("decodable")), paths, "changes", batch_id)
+        # One row for each title of this micro-batch.
+        touched = new_titles.select("title_id").union(new_changes.select("title_id")).distinct()
+        changes, versions = (log.join(touched, "title_id", "left_semi") for log in (changes, versions))
         counts = cat.season_counts_from(cat.season_changes_with_titles_from(changes, versions),
                                         size_seconds, grace_seconds)
         if batch_id > 0:
             # A window whose changes all turned out late stays as a row that counts none.
-            old = _latest_rows(spark, paths, batch_id).alias("old")
+            old = _latest_rows(spark, paths, batch_id).join(touched, "title_id", "left_semi").alias("old")
             new = counts.alias("new")
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in WINDOW_KEY]
             differs = ~(F.col("new.change_count").eqNullSafe(F.coalesce("old.change_count", F.lit(0)))

@@ -1,4 +1,4 @@
-"""Record operators, decoders and sinks on small hand-built frames."""
+"""Decoders, stored tables and sinks on small hand-built frames."""
 
 import json
 import os
@@ -7,59 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from keyline.operators import records
 from keyline.plans import retail, trade_topic
 from keyline.sources import decode, sinks
 
 from tables import record, write_tables
 
 
-def test_branch_first_match_and_null_predicate(spark):
-    df = spark.createDataFrame([("coffee",), ("COFFEE",), ("tea",), (None,)], "d string")
-    out = records.branch(df, {"a": F.lower("d") == "coffee", "b": F.col("d") == "tea"})
-    assert sorted((r.d, r.branch) for r in out.collect()) == [
-        ("COFFEE", "a"), ("coffee", "a"), ("tea", "b")]
-    kept = records.filter_not(df, F.col("d") == "tea")
-    assert sorted(r.d or "" for r in kept.collect()) == ["", "COFFEE", "coffee"]
-
-
-def test_tagged_union_and_flat_map(spark):
-    clicks = spark.createDataFrame([("A", "l1"), (None, "l2")], "symbol string, link string")
-    trades = spark.createDataFrame([("A", 5)], "symbol string, shares int")
-    u = records.tagged_union({"click": clicks, "trade": trades}, "symbol").collect()
-    assert len(u) == 2
-    assert {(r.click is None, r.trade is None) for r in u} == {(False, True), (True, False)}
-    fm = records.flat_map_values(spark.createDataFrame([(1, [7, 8])], "k int, xs array<int>"),
-                                 F.col("xs")).collect()
-    assert [(r.pos, r.item) for r in fm] == [(0, 7), (1, 8)]
-
-
-def test_keys_encodings(spark):
-    row = spark.range(1).select(records.long_key(F.lit(1)).alias("k"),
-                                records.json_key(titleId=F.lit(3),
-                                                 seasonId=F.lit(None).cast("int")).alias("j"),
-                                records.string_key(F.lit("AU")).alias("s")).first()
-    assert bytes(row.k) == b"\x00" * 7 + b"\x01"
-    assert json.loads(row.j) == {"titleId": 3, "seasonId": None}
-    assert bytes(row.s) == b"AU"
-
-
-def test_tap_counts_rows_without_changing_them(spark):
-    df = spark.range(10)
-    tapped, obs = records.tap(df, "rows_seen")
-    assert tapped.count() == 10
-    assert obs.get["rows"] == 10
-
-
-def test_fan_out_reads_input_once(spark):
-    out = tempfile.mkdtemp(prefix="fan-")
-    df = spark.range(6).withColumn("even", F.col("id") % 2 == 0)
-    paths = records.fan_out(df, {"evens": lambda d: d.where("even"),
-                                 "odds": lambda d: d.where("not even")}, out)
-    assert spark.read.parquet(paths["evens"]).count() == 3
-    assert spark.read.parquet(paths["odds"]).count() == 3
-
-
 def test_decode_quarantine_and_fail(spark):
     # Made-up message values: one good object, one truncated, one array.
     df = spark.createDataFrame([('{"a": 1}',), ('{"a": ',), ('[1]',)], "msg_value string") \
