@@ -29,7 +29,7 @@ def faults(df):
 
 def test_a_global_window_is_found(spark):
     numbered = spark.range(9).withColumn("n", F.row_number().over(Window.orderBy("id")))
-    assert faults(numbered.where("id > 3 and n < 7")) == ["global window"]
+    assert faults(numbered.where("n > 3")) == ["global window"]
 
 
 def batch_jobs():
