@@ -137,6 +137,30 @@ def carry_last_many(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return res.drop(*drop)
 
 
+def stock_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], added: Column, taken: Column,
+                 held: str, total: str) -> DataFrame:
+    """What a key holds before this row, ``held``, and all that was added before it, ``total``.
+
+    Each row adds or takes away; taking more than is held leaves nothing, never a
+    debt. With S the plain running balance, that is S minus its lowest point so
+    far (zero included), so segments need only their sum and their lowest point.
+    """
+    w = _seg_window(keys, order)
+    to_here, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    local = df.withColumn("_add", added.cast("bigint")).withColumn("_change", F.col("_add") - taken)
+    local = local.withColumn("_level", F.sum("_change").over(to_here))
+    sums = local.groupBy(*keys, SEG).agg(F.sum("_change").alias("_sum"), F.sum("_add").alias("_added"), F.min("_level").alias("_lowest"))
+    earlier = _carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*keys, SEG, "_lowest", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}0") for c in ("_sum", "_added")])
+    carry = sums.select(*keys, SEG, "_sum0", "_added0", F.min(F.col("_sum0") + F.col("_lowest")).over(earlier).alias("_low0"))
+    rows = local.withColumn("_low", F.min("_level").over(before)).withColumn("_total", F.coalesce(F.sum("_add").over(before), F.lit(0)))
+    rows = _join_carry(rows, carry, keys)
+    level = F.col("_sum0") + F.col("_level") - F.col("_change")
+    lowest = F.least(F.lit(0), F.col("_low0"), F.col("_sum0") + F.col("_low"))
+    return (rows.withColumn(held, level - lowest).withColumn(total, F.col("_added0") + F.col("_total"))
+            .drop("_add", "_change", "_level", "_low", "_total", "_sum0", "_added0", "_low0"))
+
+
 def last_n_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   value: Column, n: int, out: str) -> DataFrame:
     """Array of the key's last ``n`` values up to and including this row, oldest first.
