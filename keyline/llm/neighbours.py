@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by collision-counting hashing.
 
-Every hash function is one random projection, kept as a sorted array. A query
-looks at a window around its own projection in each array; rows inside many
-windows are likely near. Virtual rehashing widens all windows step by step until
-enough rows collide often, and only those are verified on the original vectors.
+Every hash function is one random projection, kept as a sorted array that is cut
+into blocks of equally many rows. A query opens a window of blocks around its own
+projection in each array; rows inside many windows are likely near. Virtual
+rehashing widens all windows step by step until enough rows collide often, and
+only those are verified on the original vectors. A row lies in one block of each
+array, so one matrix product counts the collisions of many queries and rows.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 from keyline.llm.vector_tiles import search_tiles, usable_vectors
 
 HASHES = 128  # sorted arrays in each tile
-THRESHOLD = 0.66  # share of the arrays in which a candidate must collide
-VERIFIED = 0.15  # share of a tile that must pass the threshold before widening ends
-FIRST_WINDOW, WIDENING = 0.5, 1.25  # half width at first, in units of the longest vector, and its growth
+BLOCKS = 8  # blocks of each array
+THRESHOLD = 0.6  # share of the arrays in which a candidate must collide
+VERIFIED = 0.08  # share of a tile that must pass the threshold before widening ends
+FIRST_WINDOW, WIDENING = 0.78, 1.15  # half width at first, in units of the longest vector, and its growth
 
 
 def _projections(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
@@ -36,12 +39,16 @@ def _projections(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray
 
 
 def sorted_arrays(longest: float):
-    """Builds a tile's index: for each projection the sorted values and the rows in that order."""
+    """Builds a tile's index: the first value of each array's blocks, and every row's block in each array."""
 
     def build(vectors: np.ndarray) -> bytes:
-        values = _projections(vectors, longest, query=False).T
-        order = np.argsort(values, axis=1, kind="stable")
-        return np.take_along_axis(values, order, 1).astype(np.float32).tobytes() + order.astype(np.uint16).tobytes()
+        values = _projections(vectors, longest, query=False)
+        order = np.argsort(values, axis=0, kind="stable")
+        first = np.arange(BLOCKS) * len(vectors) // BLOCKS
+        block = (np.searchsorted(first, np.arange(len(vectors)), "right") - 1).astype(np.uint8)
+        blocks = np.empty(order.shape, np.uint8)
+        np.put_along_axis(blocks, order, block[:, None], axis=0)
+        return np.take_along_axis(values, order[first], axis=0).T.tobytes() + blocks.tobytes()
 
     return build
 
@@ -50,31 +57,24 @@ def collision_search(k: int, longest: float):
     """A search that verifies the rows of a tile that collide with a query often enough."""
 
     def search(query_ids, queries, ids, rows, index):
-        size = len(ids)
-        values = np.frombuffer(index, np.float32, HASHES * size).reshape(HASHES, size)
-        order = np.frombuffer(index, np.uint16, HASHES * size, values.nbytes).reshape(HASHES, size)
-        centres = _projections(queries, longest, query=True)
-        wanted, least = min(size, 20 * k + int(VERIFIED * size)), THRESHOLD * HASHES
-        counts = np.zeros((len(query_ids), size), np.int32)
-        left = right = None
-        open_, half = np.arange(len(query_ids)), FIRST_WINDOW
+        starts = np.frombuffer(index, np.float64, HASHES * BLOCKS).reshape(HASHES, BLOCKS).copy()
+        blocks = np.frombuffer(index, np.uint8, offset=starts.nbytes).reshape(len(ids), HASHES)
+        ends = np.concatenate([starts[:, 1:], np.full((HASHES, 1), np.inf)], axis=1)
+        starts[:, 0] = -np.inf  # the outer blocks also serve queries beyond all rows
+        lies_in = (blocks[:, :, None] == np.arange(BLOCKS, dtype=np.uint8)).reshape(len(ids), -1).astype(np.float32)
+        centres = _projections(queries, longest, query=True)[:, :, None]
+        wanted, least = min(len(ids), k + int(VERIFIED * len(ids))), THRESHOLD * HASHES
+        open_, half, found = np.arange(len(query_ids)), FIRST_WINDOW, []
         while len(open_):
-            lo = np.stack([np.searchsorted(v, c - half) for v, c in zip(values, centres.T)], axis=1)
-            hi = np.stack([np.searchsorted(v, c + half, "right") for v, c in zip(values, centres.T)], axis=1)
-            if left is None:
-                left = right = lo
-            for q in open_:  # count only what the windows have gained
-                gained = [part for j in range(HASHES) for part in (order[j, lo[q, j] : left[q, j]], order[j, right[q, j] : hi[q, j]])]
-                counts[q] += np.bincount(np.concatenate(gained), minlength=size)
-            left, right = lo, hi
-            open_ = open_[(counts[open_] >= least).sum(axis=1) < wanted]
-            half *= WIDENING
-        found = []
-        for q in range(len(query_ids)):
-            near = np.flatnonzero((counts[q] >= least) & (ids != query_ids[q]))
-            scores = rows[near] @ queries[q]
-            best = np.lexsort((near, -scores))[:k]
-            found.append((np.full(len(best), q), near[best], scores[best]))
+            window = (starts <= centres[open_] + half) & (ends >= centres[open_] - half)
+            often = window.reshape(len(open_), -1).astype(np.float32) @ lies_in.T >= least
+            enough = often.sum(axis=1) >= wanted
+            for q, collides in zip(open_[enough], often[enough]):
+                near = np.flatnonzero(collides & (ids != query_ids[q]))
+                scores = rows[near] @ queries[q]
+                best = np.lexsort((near, -scores))[:k]
+                found.append((np.full(len(best), q), near[best], scores[best]))
+            open_, half = open_[~enough], half * WIDENING
         return tuple(np.concatenate(part) for part in zip(*found))
 
     return search
