@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.llm.own_ids import with_own_ids
 from keyline.llm.packing import pack_documents
 from keyline.llm.quality import held_out, learn_quality, quality_score
 from keyline.llm.repeats import remove_repeats
@@ -20,27 +21,49 @@ from keyline.session import job_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects; it learns from the labelled ones outside the held-out third."""
+    """Drop documents that the quality model rejects; it learns from the labelled ones outside the held-out third.
+
+    Null and empty texts are scored like others. Rows without an id are scored
+    but not learnt from. Without usable labels all documents stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     weights = learn_quality(docs.where(~held_out()), labels)
     return docs.where(quality_score(weights) >= 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    further = near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(further, "doc_id", "left_anti")
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that share an id are judged each by its own text. Rows without an id
+    give way to those with one; of several such rows one stays. Texts without
+    words form one group.
+    """
+    rows = with_own_ids(docs)
+    groups = near_duplicates(rows.select("own_id", "row.text"), key="own_id")
+    further = groups.where("own_id > component_id").select("own_id")
+    return rows.join(further, "own_id", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occurred earlier; other documents keep their text as it is."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeats(docs, others=others, spared=True).withColumnRenamed("kept", "text")
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Cut out passages of 20 words or more that occurred earlier; other documents keep their text as it is.
+
+    Earlier means in a document with a smaller id. Rows without an id, or with
+    one that another row has, are documents of their own and come last. A null
+    text becomes an empty one.
+    """
+    carried = {c: f"column{i}" for i, c in enumerate(docs.columns) if c not in ("text", "n_chars")}
+    rows = with_own_ids(docs).select("own_id", "row.text", *[F.col("row")[c].alias(name) for c, name in carried.items()])
+    cut = remove_repeats(rows, key="own_id", others=tuple(carried.values()), spared=True)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("bigint")}
+    return cut.select(*[(new[c] if c in new else F.col(carried[c])).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents' tokens in sequences of at most 2048."""
+    """Place all documents' tokens in sequences of at most 2048, one row a piece.
+
+    Null and empty texts are one end id. Rows that share an id, or have none, are
+    packed each on its own; other columns are not read.
+    """
     return pack_documents(docs, load_vocabulary(spark, "byte_bpe_50k.json"))
 
 
