@@ -6,7 +6,7 @@ that it may be mislabelled: between a lower and an upper share of the positive's
 score.
 
 Scores are computed in tiles. The first pass finds each anchor's positives, the
-second the rows that one tile can add to their windows. Each such pair becomes one
+second the rows that one task can add to their windows. Each such pair becomes one
 binary key (anchor, descending score, positives first, id). Sorting those keys
 within partitions brings an anchor's pairs together in score order, so one
 streaming iterator opens a window at each positive and emits negatives as they
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.vector_tiles import QUERY_ROWS, TILE_ROWS, pack, search_tiles, usable_vectors
+from keyline.llm.vector_tiles import best_first, search_tiles, tile_pairs, usable_vectors
 
 _LONG = np.iinfo(np.int64)
 #: Sorts as bytes in the order wanted: longs are stored big-endian with their sign bit turned.
@@ -110,30 +110,37 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
     opened = (found.groupBy(F.col("query_id").alias("id")).agg(padded.alias("s")).join(anchors, "id")
               .select("id", F.concat(halves, "vector").alias("vector")))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                anchor_ids, anchor_data, ids, data = (column[row].as_py() for column in batch.columns)
-                anchor_ids, ids = np.frombuffer(anchor_ids, np.int64), np.frombuffer(ids, np.int64)
-                left = np.frombuffer(anchor_data).reshape(len(anchor_ids), -1)
-                right = np.frombuffer(data).reshape(len(ids), -1)
-                high, low, left = left[:, :positives], left[:, positives : 2 * positives], left[:, 2 * positives :]
-                tops = (high.astype(np.int64) << 32) | low.astype(np.int64)
-                products = whole_products(left[:, 1:], right[:, 1:])
-                other = left[:, :1] != right[:, 0]
-                wanted = np.zeros(products.shape, bool)
-                for top in tops.T[:, :, None]:
-                    inside = other & (top >= 0) & (products >= _share(top, lowest, True)) & (products <= _share(top, highest, False))
-                    wanted[_best(products, inside, negatives)] = True
-                a, r = np.nonzero(wanted)
-                yield _keys(anchor_ids[a], products[a, r], 1, ids[r])
-
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = pack(opened, QUERY_ROWS, shards).select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("ids").alias("anchor_ids"), F.col("vectors").alias("anchor_vectors"))
-    near = blocks.join(pack(rows, TILE_ROWS, shards), "shard").select("anchor_ids", "anchor_vectors", "ids", "vectors").mapInArrow(windows, "key binary")
-    own = found.select("query_id", "score", "vec_id").mapInArrow(
-        lambda batches: (_keys(b.column(0).to_numpy(), b.column(1).to_numpy(), 0, b.column(2).to_numpy()) for b in batches), "key binary")
+    def opened_windows(queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each place among the positives: all anchors' positive scores, and the lowest and highest score of their windows."""
+        tops = (queries[:, :positives].astype(np.int64) << 32) | queries[:, positives : 2 * positives].astype(np.int64)
+        return [(top, _share(top, lowest, True), _share(top, highest, False)) for top in tops.T]
+
+    def in_windows(_, queries, ids, rows, __):
+        vectors = queries[:, 2 * positives :]
+        products = whole_products(vectors[:, 1:], rows[:, 1:])
+        other, wanted = vectors[:, :1] != rows[:, 0], np.zeros(products.shape, bool)
+        for top, least, most in opened_windows(queries):
+            inside = other & (top >= 0)[:, None] & (products >= least[:, None]) & (products <= most[:, None])
+            wanted[_best(products, inside, negatives)] = True
+        a, r = np.nonzero(wanted)
+        return a, r, products[a, r]
+
+    def still_wanted(queries, a, ids, scores):
+        order = best_first(a, ids, scores)
+        a, scores, wanted = a[order], scores[order], np.zeros(len(order), bool)
+        starts = np.searchsorted(a, a)
+        for top, least, most in opened_windows(queries):
+            inside = (top[a] >= 0) & (scores >= least[a]) & (scores <= most[a])
+            before = np.cumsum(inside) - inside
+            wanted |= inside & (before - before[starts] < negatives)
+        return order[wanted]
+
+    def keys_of(pairs: DataFrame, negative: int) -> DataFrame:
+        return pairs.select("query_id", "score", "vec_id").mapInArrow(
+            lambda batches: (_keys(b.column(0).to_numpy(), b.column(1).to_numpy(), negative, b.column(2).to_numpy()) for b in batches), "key binary")
+
+    near = keys_of(tile_pairs(opened, rows, in_windows, still_wanted, "bigint"), 1)
+    own = keys_of(found, 0)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, open_windows = None, []

@@ -1,19 +1,19 @@
-"""Vector search in tiles: blocks of queries against shards of all vectors.
+"""Vector search in tiles: blocks of queries against tiles of all vectors.
 
-Vectors are packed into tiles of a few thousand rows. Every block of queries
-meets every tile once, in the task that holds the tile's shard; there a search
-function keeps each query's best rows. These short lists then merge in two
-steps, within tasks and after one exchange by query, so no task ever holds all
-vectors or all scores.
+Vectors are packed into tiles of a few thousand rows, queries into blocks. Both
+are dealt out once, and one task takes a share of the tiles and a share of the
+blocks. Tiles stream through it while it keeps each of its queries' best rows, so
+a task holds a bounded share of the queries and never all vectors or all scores.
+The short lists then merge in one exchange by query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +22,11 @@ QUERY_ROWS = 1024
 
 #: (query ids, query vectors, tile ids, tile vectors, tile's index) -> query rows, tile rows and scores.
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: (query vectors, query rows, ids, scores) -> places of the pairs to keep, after each tile.
+Keep = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+QUERY_BYTES = 32_000_000  # query vectors that one task holds
+SHARES = 4  # tasks for each core
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str, zero: bool = True) -> DataFrame:
@@ -39,21 +44,22 @@ def usable_vectors(vectors: DataFrame, key: str, vector: str, zero: bool = True)
     return rows if zero else rows.where(F.exists("vector", lambda x: x != 0))
 
 
-def pack(rows: DataFrame, size: int, shards: int, index: Callable[[np.ndarray], bytes] | None = None) -> DataFrame:
-    """Pack (id, vector) rows into tiles of up to ``size``: (shard, ids, vectors, index), ids ascending."""
+def _pack(rows: DataFrame, size: int, index: Callable[[np.ndarray], bytes] | None = None) -> DataFrame:
+    """Pack (id, vector) rows into tiles of up to ``size``: (ids, kind, vectors, index), ids ascending.
 
-    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, made = TaskContext.get().partitionId(), 0
+    Vectors are stored as floats of the smallest ``kind`` that holds them exactly.
+    """
 
-        def tile(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-            nonlocal made
-            order = np.argsort(ids, kind="stable")
-            ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
-            shard, made = (task * 31 + made) % shards, made + 1
-            parts = [ids.tobytes(), vectors.tobytes(), index(vectors) if index else b""]
-            return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array([p], pa.binary()) for p in parts)],
-                                              ["shard", "ids", "vectors", "index"])
+    def tile(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(ids, kind="stable")
+        ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
+        with np.errstate(over="ignore"):
+            short = vectors.astype(np.float32)
+        stored = short if np.array_equal(short, vectors) else vectors
+        parts = [ids.tobytes(), stored.dtype.str, stored.tobytes(), index(vectors) if index else b""]
+        return pa.RecordBatch.from_arrays([pa.array([p]) for p in parts], ["ids", "kind", "vectors", "index"])
 
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors = np.zeros(0, np.int64), None
         for batch in batches:
             if not batch.num_rows:
@@ -67,7 +73,52 @@ def pack(rows: DataFrame, size: int, shards: int, index: Callable[[np.ndarray],
         if len(ids):
             yield tile(ids, vectors)
 
-    return rows.mapInArrow(tiles, "shard int, ids binary, vectors binary, index binary")
+    return rows.mapInArrow(tiles, "ids binary, kind string, vectors binary, index binary")
+
+
+def tile_pairs(queries: DataFrame, rows: DataFrame, search: Search, keep: Keep, score_type: str,
+               index: Callable[[np.ndarray], bytes] | None = None) -> DataFrame:
+    """Pairs that ``search`` finds and ``keep`` retains in some task: (query_id, vec_id, score).
+
+    Query ids must differ. Every block of queries meets every tile once. Tiles and
+    blocks are each written once and read by all tasks that need them, and neither
+    side is ever gathered on the driver.
+    """
+    count, width = queries.agg(F.count("id"), F.max(F.size("vector"))).first()
+    block_shares = max(1, ceil(count * (width or 0) * 8 / QUERY_BYTES))
+    tile_shares = ceil(SHARES * rows.sparkSession.sparkContext.defaultParallelism / block_shares)
+    blocks = _pack(queries, QUERY_ROWS).select(F.col("ids").alias("query_ids"), F.col("kind").alias("query_kind"), F.col("vectors").alias("query_vectors"))
+    met = _pack(rows, TILE_ROWS, index).repartition(tile_shares).crossJoin(blocks.repartition(block_shares).hint("shuffle_replicate_nl"))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = {}  # of each block, by its first query's id
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, kind, data, extra, query_ids, query_kind, query_data = (column[row].as_py() for column in batch.columns)
+                query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
+                query_vectors = np.frombuffer(query_data, query_kind).reshape(len(query_ids), -1).astype(np.float64)
+                vectors = np.frombuffer(data, kind).reshape(len(ids), -1).astype(np.float64)
+                q, r, scores = search(query_ids, query_vectors, ids, vectors, extra)
+                found = q, ids[r], scores
+                if query_ids[0] in kept:
+                    found = tuple(np.concatenate(part) for part in zip(kept[query_ids[0]][1], found, strict=True))
+                places = keep(query_vectors, *found)
+                kept[query_ids[0]] = query_ids, tuple(part[places] for part in found)
+        for query_ids, (q, ids, scores) in kept.values():
+            yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
+
+    return met.mapInArrow(best, f"query_id bigint, vec_id bigint, score {score_type}")
+
+
+def best_first(q: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The order by query, then from the highest score, ties by id."""
+    down = ~scores if scores.dtype.kind == "i" else -scores  # the least long has no negative
+    return np.lexsort((ids, down, q))
+
+
+def places_in_group(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, among the equal ones of a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
 def search_tiles(queries: DataFrame, rows: DataFrame, k: int, search: Search, score_type: str,
@@ -78,26 +129,13 @@ def search_tiles(queries: DataFrame, rows: DataFrame, k: int, search: Search, sc
     repeats is answered once, with its smallest vector; rows that repeat are
     separate candidates.
     """
-    spark = rows.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tiles = pack(rows, TILE_ROWS, shards, index)
-    single = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-    blocks = pack(single, QUERY_ROWS, shards).select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                query_ids, query_data, ids, data, extra = (column[row].as_py() for column in batch.columns)
-                query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-                query_vectors = np.frombuffer(query_data).reshape(len(query_ids), -1)
-                vectors = np.frombuffer(data).reshape(len(ids), -1)
-                q, r, scores = search(query_ids, query_vectors, ids, vectors, extra)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[r]), pa.array(scores)], ["query_id", "vec_id", "score"])
+    def top(_, q: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        order = best_first(q, ids, scores)
+        return order[places_in_group(q[order]) < k]
 
-    found = (blocks.join(tiles, "shard").select("query_ids", "query_vectors", "ids", "vectors", "index")
-             .mapInArrow(best, f"query_id bigint, vec_id bigint, score {score_type}"))
+    single = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    found = tile_pairs(single, rows, search, top, score_type, index)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

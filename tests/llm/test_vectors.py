@@ -69,3 +69,11 @@ def test_few_or_no_rows(vectors):
     assert len(answers(neighbours.nearest(few, "id = 0"))[0]) == len(answers(top_scores.top_scores(few, "id = 0"))[0]) == 2
     for search in (neighbours.nearest, top_scores.top_scores):
         assert search(vectors.limit(0), "id = 0").collect() == []
+
+
+@pytest.mark.parametrize("search", [top_scores.top_scores, neighbours.nearest])
+def test_query_vectors_are_never_gathered_on_the_driver(vectors, search):
+    found = search(vectors, "id % 10 = 0")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "BroadcastExchange" not in plan
