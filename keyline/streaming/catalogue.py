@@ -29,7 +29,7 @@ from keyline.streaming.runner import StreamPaths, new_paths, new_records, run_to
 WINDOW_KEY = ["title_id", "season_id", "window_start"]
 COUNTS = ["window_end", "change_count", "episode_count"]
 WINDOW_SCHEMA = ("title_id bigint, season_id int, window_start timestamp, window_end timestamp, "
-                 "change_count bigint, episode_count int, batch_id bigint")
+                 "change_count bigint, episode_count int")
 
 
 def _log(new: DataFrame, paths: StreamPaths, name: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +42,7 @@ def _log(new: DataFrame, paths: StreamPaths, name: str, batch_id: int) -> tuple[
 
 def _latest_rows(spark: SparkSession, paths: StreamPaths, batches: int | None = None) -> DataFrame:
     """For each window, the row of the latest micro-batch that updated it."""
-    rows = spark.read.schema(WINDOW_SCHEMA).parquet(paths.output("windows"))
+    rows = sinks.read_batches(spark, paths.output("windows"), WINDOW_SCHEMA)
     if batches is not None:
         rows = rows.where(F.col("batch_id") < batches)
     newest = Window.partitionBy(*WINDOW_KEY).orderBy(F.col("batch_id").desc())
@@ -90,7 +90,7 @@ def stored_windows(spark: SparkSession, paths: StreamPaths, as_of: datetime | No
 
     ``as_of`` is by default the greatest log time read so far.
     """
-    newest = spark.read.schema("log_time timestamp").parquet(paths.output("newest"))
+    newest = sinks.read_batches(spark, paths.output("newest"), "log_time timestamp")
     moment: Column = F.lit(as_of).cast("timestamp") if as_of else F.max("log_time")
     windows = _latest_rows(spark, paths).where("change_count > 0")
     kept = F.unix_micros("window_start") > F.col("_as_of") - retention_seconds * 1_000_000
