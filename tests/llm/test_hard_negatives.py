@@ -39,3 +39,9 @@ def test_huge_scores_stay_exact_and_few_rows_suffice(spark):
 def test_repeated_rows_are_separate_candidates(spark):
     rows = [(0, [1.0], 1), (0, [1.0], 1), (5, [1.0], 1), (7, [0.5], 2), (7, [0.5], 2)]
     assert [r[:4] for r in mined(spark.createDataFrame([(*r, 1, "x") for r in rows], COLUMNS))] == [(0, 5, 1, 7), (0, 5, 2, 7)]
+
+
+def test_anchor_vectors_meet_all_tiles_without_a_join_on_the_driver(spark):
+    found = hard_negatives(spark.createDataFrame([(i, [1.0, i / 9], i % 2, 1, "x") for i in range(9)], COLUMNS), "id % 100 = 0")
+    found.collect()
+    assert "CartesianProduct" in found._jdf.queryExecution().executedPlan().toString()
