@@ -44,9 +44,9 @@ def windowed_counts(df: DataFrame, keys: Sequence[str], ts: str, size_seconds: f
                     slide_seconds: float | None = None, count_col: str = "count",
                     extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Count per key and window: tumbling, or hopping when ``slide`` is given."""
-    size = f"{int(size_seconds * MICROS)} microseconds"
-    slide = f"{int(slide_seconds * MICROS)} microseconds" if slide_seconds else None
-    win = F.window(F.col(ts), size, slide) if slide else F.window(F.col(ts), size)
+    if slide_seconds:
+        return _hopping_counts(df, keys, ts, size_seconds, slide_seconds, count_col, extra_aggs)
+    win = F.window(F.col(ts), f"{int(size_seconds * MICROS)} microseconds")
     out = (df.where(F.col(ts).isNotNull()).groupBy(*keys, win.alias("_w"))
            .agg(F.count(F.lit(1)).alias(count_col), *extra_aggs))
     return out.select(*keys, F.col("_w.start").alias("window_start"),
@@ -54,6 +54,27 @@ def windowed_counts(df: DataFrame, keys: Sequence[str], ts: str, size_seconds: f
                       *[c for c in out.columns if c not in (*keys, "_w")])
 
 
+#: Hopping windows whose rows move together.
+WINDOWS_PER_BUCKET = 120
+
+
+def _hopping_counts(df: DataFrame, keys: Sequence[str], ts: str, size_seconds: float, slide_seconds: float,
+                    count_col: str, extra_aggs: Sequence[Column]) -> DataFrame:
+    """Rows move once per bucket of neighbouring windows; their copies for each window are made after that."""
+    size, slide = int(size_seconds * MICROS), int(slide_seconds * MICROS)
+    us, first_here = F.unix_micros(ts), F.col("_bucket") * WINDOWS_PER_BUCKET
+    placed = (df.where(F.col(ts).isNotNull())
+              .withColumn("_first", F.floor((us - size) / slide) + 1).withColumn("_last", F.floor(us / slide))
+              .withColumn("_bucket", F.explode(F.expr(
+                  f"sequence(floor(_first / {WINDOWS_PER_BUCKET}), floor(_last / {WINDOWS_PER_BUCKET}))")))
+              .repartition(*keys, "_bucket"))
+    out = (placed.withColumn("_w", F.explode(F.sequence(F.greatest("_first", first_here), F.least("_last", first_here + WINDOWS_PER_BUCKET - 1))))
+           .groupBy(*keys, "_bucket", "_w").agg(F.count(F.lit(1)).alias(count_col), *extra_aggs))
+    start = F.timestamp_micros(F.col("_w") * slide)
+    return out.select(*keys, start.alias("window_start"), (start + _interval(size_seconds)).alias("window_end"),
+                      *[c for c in out.columns if c not in (*keys, "_bucket", "_w")])
+
+
 def late_flags(df: DataFrame, partition_col: str, offset_col: str, event_time: str,
                size_seconds: float, grace_seconds: float,
                offsets_per_segment: int = 100_000) -> DataFrame:

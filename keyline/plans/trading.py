@@ -399,25 +399,31 @@ def trade_counts_with_news(spark: SparkSession, tables_dir: str,
                            slide_seconds: float = NEWS_SLIDE_SECONDS) -> DataFrame:
     """Hopping trade counts with the industry's news headline current at the window's last trade.
 
-    The headline depends only on (industry, time of the window's last trade),
-    and that time is always some trade's time. So the as-of join runs over the
-    distinct (industry, trade time) pairs of the trades - at most one row per
-    trade, where the hopping windows have ten - and the counts pick their
-    headline up with an equi-join on (industry, latest_trade).
+    The headline depends only on (industry, time of the window's last trade), and
+    that time is always some trade's time. So each trade takes its own headline
+    along, once, before it is counted in ten windows, and a window keeps that of
+    its last trade. The as-of join runs over distinct (industry, trade time) pairs.
     """
     keys = ["customer_id", "symbol", "industry"]
-    trd = trades(spark, tables_dir)
-    counts = windows.windowed_counts(
-        trd, keys, "transaction_timestamp", size_seconds, slide_seconds,
-        count_col="trade_count",
-        extra_aggs=[F.max("transaction_timestamp").alias("latest_trade")])
     # A set of (industry, time) pairs is the same with or without copies, so
     # it comes straight from the scan without the de-duplication shuffle.
     moments = (topics.read_table(spark, tables_dir, "trades")
                .where(F.col("symbol").isNotNull() & F.col("transaction_timestamp").isNotNull())
                .select("industry", F.col("transaction_timestamp").alias("latest_trade"))
                .distinct())
-    return attach_news(counts, moments, topics.read_table(spark, tables_dir, "industry_news"))
+    news_at = news_current_at(moments, topics.read_table(spark, tables_dir, "industry_news"))
+    trd = (trades(spark, tables_dir).select(*keys, F.col("transaction_timestamp").alias("latest_trade"))
+           .join(news_at, ["industry", "latest_trade"]))
+    counts = windows.windowed_counts(
+        trd, keys, "latest_trade", size_seconds, slide_seconds, count_col="trade_count",
+        extra_aggs=[F.max("latest_trade").alias("latest_trade"), F.max_by("_news", "latest_trade").alias("_news")])
+    return with_news_message(counts)
+
+
+def news_current_at(moments: DataFrame, news: DataFrame) -> DataFrame:
+    """Each (industry, latest_trade) with the industry's news at that time in ``_news``, if any."""
+    return joins.asof_join(moments, news, ["industry"], "latest_trade", "log_time",
+                           topics.ARRIVAL, ["headline"], F.col("headline").isNull(), out="_news")
 
 
 def attach_news(counts: DataFrame, moments: DataFrame, news: DataFrame) -> DataFrame:
@@ -425,13 +431,12 @@ def attach_news(counts: DataFrame, moments: DataFrame, news: DataFrame) -> DataF
 
     ``moments`` holds at least the counts' distinct (industry, latest_trade) pairs.
     """
-    keys = ["customer_id", "symbol", "industry"]
-    news_at = joins.asof_join(moments, news, ["industry"], "latest_trade", "log_time",
-                              topics.ARRIVAL, ["headline"], F.col("headline").isNull(),
-                              out="_news")
-    news_at = news_at.where(F.col("_news").isNotNull() & ~F.col("_news.deleted"))
-    kept = counts.join(news_at, ["industry", "latest_trade"])
-    return kept.select(*keys, "window_start", "window_end",
+    return with_news_message(counts.join(news_current_at(moments, news), ["industry", "latest_trade"]))
+
+
+def with_news_message(counts: DataFrame) -> DataFrame:
+    kept = counts.where(F.col("_news").isNotNull() & ~F.col("_news.deleted"))
+    return kept.select("customer_id", "symbol", "industry", "window_start", "window_end",
                        F.col("trade_count").cast("bigint").alias("trade_count"), "latest_trade",
                        F.format_string("%d shares purchased %s related news [%s]",
                                        F.col("trade_count"), F.col("symbol"),
