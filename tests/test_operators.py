@@ -70,7 +70,7 @@ def test_export_json_round_trip(spark):
 def test_hopping_windows_copy_rows_only_after_the_shuffle(spark):
     from pyspark.sql import functions as F
     from keyline.operators import windows
-    rows = spark.range(3).select(F.lit("a").alias("k"), F.timestamp_seconds(F.col("id") * 20).alias("t"))
+    rows = spark.range(3).select((F.col("id") % 1).alias("k"), F.timestamp_seconds(F.col("id") * 20).alias("t"))
     counts = windows.windowed_counts(rows, ["k"], "t", 60, 30)
     found = {(r.window_start.timestamp(), r["count"]) for r in counts.select(F.col("window_start"), "count").collect()}
     assert sorted(n for _, n in found) == [1, 2, 3]
