@@ -99,6 +99,23 @@ def final_windows(counts: DataFrame, max_event_time: Column, grace_seconds: floa
     return counts.where(F.col("window_end") + _interval(grace_seconds) <= max_event_time)
 
 
+def _runs(rows: DataFrame, parts: Sequence[str], gap: int, end: str, n: Column) -> DataFrame:
+    """Rows of a part that start at most ``gap`` after the end of the one before, as one row each.
+
+    The rows are sorted once. A run's end and count are read off where the next
+    run starts, so nothing is grouped. ``_outer`` marks a part's first and last run.
+    """
+    w = Window.partitionBy(*[F.col(p) for p in parts]).orderBy("_start")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, seen = F.lag(end).over(w), F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, 0)) - n
+    first = rows.select(*parts, "_start", before.alias("_before"), seen.alias("_seen"), F.max(end).over(whole).alias("_final"),
+                        F.sum(n).over(whole).alias("_all")).where(F.col("_before").isNull() | (F.col("_start") - F.col("_before") > gap))
+    next_end = F.lead("_before").over(w)
+    return first.select(*parts, "_start", F.coalesce(next_end, "_final").alias("_end"),
+                        (F.coalesce(F.lead("_seen").over(w), "_all") - F.col("_seen")).alias("_n"),
+                        (F.col("_before").isNull() | next_end.isNull()).alias("_outer"))
+
+
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
              bucket_seconds: float = 3600.0) -> DataFrame:
     """Activity sessions per key: a gap greater than ``gap`` starts a new one.
@@ -108,32 +125,15 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     """
     gap = int(gap_seconds * MICROS)
     d = df.where(F.col(ts).isNotNull()).select(
-        *keys, F.unix_micros(F.col(ts)).alias("_us"))
-    seg = scans.segmented(d, keys, F.floor(F.col("_us") / int(bucket_seconds * MICROS)))
-    w = Window.partitionBy(*[F.col(k) for k in keys], F.col(scans.SEG)).orderBy("_us")
-    flagged = seg.withColumn(
-        "_new", F.coalesce((F.col("_us") - F.lag("_us").over(w) > gap).cast("int"), F.lit(1)))
-    flagged = flagged.withColumn("_local", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    local = flagged.groupBy(*keys, scans.SEG, "_local").agg(
-        F.min("_us").alias("_start"), F.max("_us").alias("_end"),
-        F.count(F.lit(1)).alias("_n"))
-    wl = Window.partitionBy(*[F.col(k) for k in keys], F.col(scans.SEG))
-    local = (local.withColumn("_first", F.col("_local") == 1)
-             .withColumn("_last", F.col("_local") == F.max("_local").over(wl)))
-    interior = local.where(~F.col("_first") & ~F.col("_last"))
-    edge = local.where(F.col("_first") | F.col("_last"))
-    we = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_start")
-    edge = edge.withColumn("_brk", F.coalesce(
-        (F.col("_start") - F.lag("_end").over(we) > gap).cast("int"), F.lit(1)))
-    edge = edge.withColumn("_gid", F.sum("_brk").over(we.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = edge.groupBy(*keys, "_gid").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n"))
-    allsess = interior.select(*keys, "_start", "_end", "_n").unionByName(
-        merged.select(*keys, "_start", "_end", "_n"))
-    return allsess.select(*keys, F.timestamp_micros("_start").alias("session_start"),
-                          F.timestamp_micros("_end").alias("session_end"),
-                          F.col("_n").cast("bigint").alias("event_count"))
+        *keys, F.unix_micros(F.col(ts)).alias("_start"))
+    seg = scans.segmented(d, keys, F.floor(F.col("_start") / int(bucket_seconds * MICROS)))
+    local = _runs(seg, [*keys, scans.SEG], gap, "_start", F.lit(1))
+    # Only a bucket's outer sessions can go on in another bucket; the others stay apart by bucket.
+    local = local.withColumn(scans.SEG, F.when(~F.col("_outer"), F.col(scans.SEG)))
+    return _runs(local, [*keys, scans.SEG], gap, "_end", F.col("_n")).select(
+        *keys, F.timestamp_micros("_start").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"),
+        F.col("_n").cast("bigint").alias("event_count"))
 
 
 def merge_sessions(sessions: DataFrame, keys: Sequence[str], count_col: str, gap_seconds: float) -> DataFrame:

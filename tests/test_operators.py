@@ -76,3 +76,15 @@ def test_hopping_windows_copy_rows_only_after_the_shuffle(spark):
     assert sorted(n for _, n in found) == [1, 2, 3]
     plan = counts._jdf.queryExecution().executedPlan().toString()  # from the last operator down
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_sessions_read_their_rows_once(spark):
+    from keyline.operators import windows
+    times = [0, 5, 5, 20, 36, 3590, 3601, 3610, 7195, 7205, 9000, 10795, 10810, 10826]
+    rows = spark.createDataFrame([(k, t) for k in ("a", None) for t in times], "k string, s long").withColumn("t", F.timestamp_seconds("s"))
+    found = windows.sessions(rows, ["k"], "t", 15)
+    got = found.select("k", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "event_count").collect()
+    runs = [(0, 20, 4), (36, 36, 1), (3590, 3610, 3), (7195, 7205, 2), (9000, 9000, 1), (10795, 10810, 2), (10826, 10826, 1)]
+    assert sorted(map(tuple, got), key=str) == sorted([(k, *run) for k in ("a", None) for run in runs], key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan and plan.count("Sort [") == 2
