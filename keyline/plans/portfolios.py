@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions import columns as C
-from keyline.operators import joins, scans
+from keyline.operators import around, joins, scans
 from keyline.plans import trading
 from keyline.sources import topics
 
@@ -88,8 +88,9 @@ def news_impact(spark: SparkSession, tables_dir: str, span_seconds: int = 3600)
     """Shares traded and price change in an industry in the hour after each headline against the hour before.
 
     The moments at which some headline's hours start or end cut time into cells.
-    Trades are summed per cell and symbol first, so a headline meets sums instead
-    of trades, however many trades an hour holds.
+    Trades are summed per cell and symbol first, however many trades an hour holds.
+    Running sums over an industry's cells then serve all headlines of some hours,
+    so work and memory do not grow with headlines times trades.
     """
     span = F.expr(f"interval {int(span_seconds)} seconds")
     news = topics.distinct_records(topics.read_table(spark, tables_dir, "industry_news").where("headline is not null")).select(
@@ -101,12 +102,11 @@ def news_impact(spark: SparkSession, tables_dir: str, span_seconds: int = 3600)
                              "transaction_timestamp", "cell", ["cell"], ["cell"], F.lit(False), out="_cut")
     cells = placed.where("_cut is not null").groupBy("industry", "symbol", F.col("_cut.cell").alias("cell")).agg(
         F.sum("shares").alias("shares"), F.sum(F.col("shares") * F.col("share_price")).alias("value"))
-    met = joins.band_join(news, cells, ["industry"], "news_time", "cell", span_seconds, span_seconds, how="left")
-    before, after = F.col("cell") < at, (F.col("cell") >= at) & (F.col("cell") < at + span)
-    headline = [*topics.RECORD_ID, "industry", "news_time"]
-    symbols = met.groupBy(*headline, "symbol").agg(*[
-        F.sum(F.when(side, F.col(c))).alias(f"{c}_{name}") for name, side in (("before", before), ("after", after)) for c in ("shares", "value")])
-    change = (F.col("value_after") / F.col("shares_after")) / (F.col("value_before") / F.col("shares_before")) - 1
-    return symbols.groupBy(*headline).agg(
-        F.coalesce(F.sum("shares_before"), F.lit(0)).alias("volume_before"), F.coalesce(F.sum("shares_after"), F.lit(0)).alias("volume_after"),
-        F.avg(change * 100).alias("price_change"))
+    micros, width = int(span_seconds) * joins.MICROS, 2 * int(span_seconds) * joins.MICROS
+    news = news.withColumn("moment", F.unix_micros("news_time")).withColumn("bucket", F.floor(F.col("moment") / width))
+    start = F.unix_micros("cell")
+    near = cells.select("industry", "symbol", "shares", "value", start.alias("at"), F.explode(
+        F.sequence(F.floor((start - micros) / width), F.floor((start + micros) / width))).alias("bucket"))
+    return news.groupBy("industry", "bucket").cogroup(near.groupBy("industry", "bucket")).applyInArrow(
+        lambda headlines, sums: around.trading_around(headlines, sums, micros),
+        "topic_partition int, log_offset bigint, industry string, news_time timestamp, volume_before bigint, volume_after bigint, price_change double")

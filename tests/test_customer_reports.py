@@ -68,6 +68,27 @@ def test_prices_around_a_headline(spark):
     assert found == {0: (3, 9, pytest.approx(10)), 2: (0, 0, None)}
 
 
+def test_many_headlines_share_running_sums(spark):
+    rows = [trade(i, True, 1 + i % 7, 5.0 + i % 11, symbol=f"S{i % 5}", second=i * 97 % 30_000) for i in range(300)]
+    news = [record(0, i, i * 613 % 30_000, industry="Toys", headline="h") for i in range(60)]
+    report = portfolios.news_impact(spark, write_tables(spark, {"trades": rows, "industry_news": news}))
+    # The one join carries the last cut of an hour into the next; headlines are not joined with trades.
+    assert report._jdf.queryExecution().executedPlan().toString().count("Join ") == 1
+    want = {}
+    for headline in news:
+        moment, sums = headline["log_time"], {}
+        for row in rows:
+            side = (row["transaction_timestamp"] - moment).total_seconds() // 3600
+            if side in (-1, 0):
+                shares, value = sums.get((row["symbol"], side), (0, 0))
+                sums[row["symbol"], side] = shares + row["shares"], value + row["shares"] * row["share_price"]
+        mean = {key: value / shares for key, (shares, value) in sums.items()}
+        changes = [(mean[s, 0] / mean[s, -1] - 1) * 100 for s, side in mean if side == 0 and (s, -1) in mean]
+        volumes = [sum(shares for (_, at_side), (shares, _) in sums.items() if at_side == side) for side in (-1, 0)]
+        want[headline["log_offset"]] = *volumes, pytest.approx(sum(changes) / len(changes)) if changes else None
+    assert {r.log_offset: tuple(r)[4:] for r in report.collect()} == want
+
+
 def bought(offset, minute, item, customer="c", department="Toys", card="1111-2222-3333-4444", price=1.5, log_minute=None):
     return record(0, offset, (minute if log_minute is None else log_minute) * MINUTE, customer_id=customer, item_purchased=item, department=department,
                   credit_card_number=card, price=price, quantity=2, purchase_date=at(minute * MINUTE), first_name="A", last_name=f"B{offset}")
