@@ -22,46 +22,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.vector_tiles import best_first, search_tiles, tile_pairs, usable_vectors
+from keyline.llm.vector_tiles import best_first, best_places, leave_out_own, places, search_tiles, tile_pairs, usable_vectors, whole_products
 
-_LONG = np.iinfo(np.int64)
 #: Sorts as bytes in the order wanted: longs are stored big-endian with their sign bit turned.
 _KEY = np.dtype([("anchor", ">u8"), ("score", ">u8"), ("negative", "u1"), ("id", ">u8")])
 _SIGN = np.uint64(1 << 63)
+_MOST = np.iinfo(np.int64).max
 
 
-def whole_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of vectors of whole numbers; those beyond a long become its nearest value."""
-    lengths = [np.sqrt((side * side).sum(axis=1).max(initial=0)) for side in (left, right)]
-    if lengths[0] * lengths[1] < 2**52:
-        return (left @ right.T).astype(np.int64)
-    left, right = (np.frompyfunc(int, 1, 1)(side) for side in (left, right))
-    return np.clip(left @ right.T, _LONG.min, _LONG.max).astype(np.int64)
-
+def _same_label(k: int):
+    """Finds a tile's best rows of the query's own label; the label is each vector's first component."""
 
-def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of each line's ``k`` highest allowed scores; ties go to the earlier column."""
-    count = allowed.sum(axis=1)
-    wide = np.flatnonzero(count > k)
-    keep = allowed.copy()
-    if len(wide):
-        some = np.where(allowed[wide], scores[wide], _LONG.min)
-        last = np.partition(some, some.shape[1] - k, axis=1)[:, -k][:, None]
-        above, level = allowed[wide] & (some > last), allowed[wide] & (some == last)
-        room = k - above.sum(axis=1)[:, None]
-        keep[wide] = above | (level & (np.cumsum(level, axis=1) <= room))
-    return np.nonzero(keep)
+    def tile(ids, rows, _):
+        labels, vectors = np.ascontiguousarray(rows[:, 0]), rows[:, 1:]
 
+        def search(query_ids, queries, least):
+            scores = whole_products(queries[:, 1:], vectors)
+            if least is None:
+                allowed = queries[:, :1] == labels
+                leave_out_own(allowed, query_ids, ids)
+                q, r = best_places(scores, allowed, k)
+            else:
+                q, r = places(scores >= least.astype(scores.dtype)[:, None])
+                own = (queries[q, 0] == labels[r]) & (query_ids[q] != ids[r])
+                q, r = q[own], r[own]
+            return q, r, scores[q, r].astype(np.int64)
 
-def _same_label(k: int):
-    """A tile search for the best rows of the query's own label; the label is each vector's first component."""
+        return search
 
-    def search(query_ids, queries, ids, rows, _):
-        scores = whole_products(queries[:, 1:], rows[:, 1:])
-        q, r = _best(scores, (queries[:, :1] == rows[:, 0]) & (query_ids[:, None] != ids), k)
-        return q, r, scores[q, r]
-
-    return search
+    return tile
 
 
 def _keys(anchors: np.ndarray, scores: np.ndarray, negative: int, ids: np.ndarray) -> pa.RecordBatch:
@@ -115,25 +104,39 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
         tops = (queries[:, :positives].astype(np.int64) << 32) | queries[:, positives : 2 * positives].astype(np.int64)
         return [(top, _share(top, lowest, True), _share(top, highest, False)) for top in tops.T]
 
-    def in_windows(_, queries, ids, rows, __):
-        vectors = queries[:, 2 * positives :]
-        products = whole_products(vectors[:, 1:], rows[:, 1:])
-        other, wanted = vectors[:, :1] != rows[:, 0], np.zeros(products.shape, bool)
-        for top, least, most in opened_windows(queries):
-            inside = other & (top >= 0)[:, None] & (products >= least[:, None]) & (products <= most[:, None])
-            wanted[_best(products, inside, negatives)] = True
-        a, r = np.nonzero(wanted)
-        return a, r, products[a, r]
+    def in_windows(ids, rows, _):
+        labels, vectors = np.ascontiguousarray(rows[:, 0]), rows[:, 1:]
+
+        def search(query_ids, queries, bounds):
+            products = whole_products(queries[:, 2 * positives + 1 :], vectors)
+            windows = opened_windows(queries)
+            least = np.array([least for _, least, _ in windows]) if bounds is None else bounds
+            tops, most = np.array([top for top, _, _ in windows]), np.array([most for _, _, most in windows])
+            lowest_wanted = np.where(tops >= 0, least, _MOST).min(axis=0).astype(products.dtype)[:, None]
+            highest_wanted = most.max(axis=0).astype(products.dtype)[:, None]
+            a, r = places((products >= lowest_wanted) & (products <= highest_wanted))
+            other = queries[a, 2 * positives] != labels[r]
+            a, r = a[other], r[other]
+            scores, wanted = products[a, r].astype(np.int64), np.zeros(len(a), bool)
+            for top, low, high in zip(tops, least, most):
+                wanted |= (top[a] >= 0) & (scores >= low[a]) & (scores <= high[a])
+            return a[wanted], r[wanted], scores[wanted]
+
+        return search
 
     def still_wanted(queries, a, ids, scores):
         order = best_first(a, ids, scores)
-        a, scores, wanted = a[order], scores[order], np.zeros(len(order), bool)
+        a, scores, wanted, bounds = a[order], scores[order], np.zeros(len(order), bool), []
         starts = np.searchsorted(a, a)
         for top, least, most in opened_windows(queries):
             inside = (top[a] >= 0) & (scores >= least[a]) & (scores <= most[a])
             before = np.cumsum(inside) - inside
-            wanted |= inside & (before - before[starts] < negatives)
-        return order[wanted]
+            place = before - before[starts]
+            wanted |= inside & (place < negatives)
+            last = inside & (place == negatives - 1)
+            least[a[last]] = scores[last]  # a full window only takes better rows
+            bounds.append(least)
+        return order[wanted], np.array(bounds)
 
     def keys_of(pairs: DataFrame, negative: int) -> DataFrame:
         return pairs.select("query_id", "score", "vec_id").mapInArrow(

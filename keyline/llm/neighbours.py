@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.vector_tiles import search_tiles, usable_vectors
+from keyline.llm.vector_tiles import leave_out_own, places, search_tiles, usable_vectors
 
 HASHES = 128  # sorted arrays in each tile
 BLOCKS = 8  # blocks of each array
@@ -53,31 +53,73 @@ def sorted_arrays(longest: float):
     return build
 
 
+def _window_counts(blocks: np.ndarray):
+    """Counts the arrays in which a tile's rows lie inside queries' windows, given every row's block in each array.
+
+    Three rows share one column of the matrix product: a short float holds three
+    counts of up to 255 in its 24 bits, so each count is one byte of the result.
+    """
+    third = -(-len(blocks) // 3)
+    lies_in = np.zeros((third, HASHES, BLOCKS), np.float32)
+    for part in range(3):
+        some = blocks[part * third : (part + 1) * third]
+        lies_in[: len(some)] += (some[:, :, None] == np.arange(BLOCKS, dtype=np.uint8)) * np.float32(256**part)
+    lies_in = lies_in.reshape(third, -1).T
+
+    def at_least(windows: np.ndarray, least: int) -> np.ndarray:
+        counts = (windows.reshape(len(windows), -1).astype(np.float32) @ lies_in).astype("<i4").view(np.uint8)
+        often = (counts >= np.uint8(least)).reshape(len(windows), third, 4)
+        return np.concatenate([often[:, :, part] for part in range(3)], axis=1)[:, : len(blocks)]
+
+    return at_least
+
+
+def _products(queries: np.ndarray, rows: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Inner products of pairs, each summed in the same order, so that equal vectors score the same."""
+    parts = [np.einsum("ij,ij->i", queries[q[at : at + 50_000]], rows[r[at : at + 50_000]]) for at in range(0, len(q), 50_000)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def collision_search(k: int, longest: float):
-    """A search that verifies the rows of a tile that collide with a query often enough."""
+    """Verifies the rows of a tile that collide with a query often enough.
+
+    Candidates that cannot be among the ``k`` best are sorted out by products in
+    short floats, with room for their rounding; the others are scored in full.
+    """
 
-    def search(query_ids, queries, ids, rows, index):
+    def tile(ids, rows, index):
         starts = np.frombuffer(index, np.float64, HASHES * BLOCKS).reshape(HASHES, BLOCKS).copy()
-        blocks = np.frombuffer(index, np.uint8, offset=starts.nbytes).reshape(len(ids), HASHES)
+        collide = _window_counts(np.frombuffer(index, np.uint8, offset=starts.nbytes).reshape(len(ids), HASHES))
         ends = np.concatenate([starts[:, 1:], np.full((HASHES, 1), np.inf)], axis=1)
         starts[:, 0] = -np.inf  # the outer blocks also serve queries beyond all rows
-        lies_in = (blocks[:, :, None] == np.arange(BLOCKS, dtype=np.uint8)).reshape(len(ids), -1).astype(np.float32)
-        centres = _projections(queries, longest, query=True)[:, :, None]
-        wanted, least = min(len(ids), k + int(VERIFIED * len(ids))), THRESHOLD * HASHES
-        open_, half, found = np.arange(len(query_ids)), FIRST_WINDOW, []
-        while len(open_):
-            window = (starts <= centres[open_] + half) & (ends >= centres[open_] - half)
-            often = window.reshape(len(open_), -1).astype(np.float32) @ lies_in.T >= least
-            enough = often.sum(axis=1) >= wanted
-            for q, collides in zip(open_[enough], often[enough]):
-                near = np.flatnonzero(collides & (ids != query_ids[q]))
-                scores = rows[near] @ queries[q]
-                best = np.lexsort((near, -scores))[:k]
-                found.append((np.full(len(best), q), near[best], scores[best]))
-            open_, half = open_[~enough], half * WIDENING
-        return tuple(np.concatenate(part) for part in zip(*found))
-
-    return search
+        wanted, often = min(len(ids), k + int(VERIFIED * len(ids))), int(np.ceil(THRESHOLD * HASHES))
+        short, rounding = (rows / longest).astype(np.float32).T, (rows.shape[1] + 4) * 2.0**-23
+
+        def search(query_ids, queries, least):
+            centres = _projections(queries, longest, query=True)[:, :, None]
+            candidates = np.zeros((len(query_ids), len(ids)), bool)
+            open_, half = np.arange(len(query_ids)), FIRST_WINDOW
+            while len(open_):
+                collides = collide((starts <= centres[open_] + half) & (ends >= centres[open_] - half), often)
+                enough = np.count_nonzero(collides, axis=1) >= wanted
+                candidates[open_[enough]] = collides[enough]
+                open_, half = open_[~enough], half * WIDENING
+            leave_out_own(candidates, query_ids, ids)
+
+            lengths = np.linalg.norm(queries, axis=1)
+            about = (queries / lengths[:, None]).astype(np.float32) @ short
+            if least is not None:
+                floor = least / (lengths * longest) - rounding
+            elif len(ids) > k:
+                floor = np.partition(np.where(candidates, about, -np.inf), len(ids) - k, axis=1)[:, len(ids) - k] - 2 * rounding
+            else:
+                floor = np.full(len(queries), -np.inf)
+            q, r = places(candidates & (about >= floor.astype(np.float32)[:, None]))
+            return q, r, _products(queries, rows, q, r)
+
+        return search
+
+    return tile
 
 
 def nearest(vectors: DataFrame, is_query: str, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -6,45 +6,22 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.vector_tiles import search_tiles, usable_vectors
-
-_LONG = np.iinfo(np.int64)
-
-
-def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Inner products of vectors of whole numbers, exact; those beyond a long become its nearest value.
-
-    No partial sum exceeds the product of two vectors' lengths, so below 2**53
-    floating-point matrix products lose nothing.
-    """
-    longest = [np.sqrt((side * side).sum(axis=1).max(initial=0)) for side in (queries, rows)]
-    if longest[0] * longest[1] < 2**52:
-        return (queries @ rows.T).astype(np.int64)
-    whole = [np.frompyfunc(int, 1, 1)(side) for side in (queries, rows)]
-    return np.clip(whole[0] @ whole[1].T, _LONG.min, _LONG.max).astype(np.int64)
-
+from keyline.llm.vector_tiles import best_places, leave_out_own, search_tiles, usable_vectors, whole_products
 
 def tile_top(k: int):
-    """A search that scores a tile by one matrix product and selects each query's ``k`` best rows."""
+    """Scores a tile by one matrix product and selects each query's ``k`` best rows."""
+
+    def tile(ids, rows, _):
+        def search(query_ids, queries, least):
+            scores = whole_products(queries, rows)
+            allowed = np.ones(scores.shape, bool) if least is None else scores >= least.astype(scores.dtype)[:, None]
+            leave_out_own(allowed, query_ids, ids)
+            q, r = best_places(scores, allowed, k)
+            return q, r, scores[q, r].astype(np.int64)
 
-    def search(query_ids, queries, ids, rows, _):
-        scores = _products(queries, rows)
-        own = np.isin(query_ids, ids)
-        k_here = min(k, len(ids))
-        if np.abs(scores).max(initial=0) < 2**49:
-            # The row's place joins the score, so equal scores go to smaller ids.
-            ranked = (scores << 13) - np.arange(len(ids))
-            if own.any():
-                ranked[query_ids[:, None] == ids] = _LONG.min
-            best = np.argpartition(ranked, len(ids) - k_here, axis=1)[:, len(ids) - k_here :]
-        else:
-            best = np.argsort(-scores.astype(object), axis=1, kind="stable")[:, : k_here + int((query_ids[:, None] == ids).sum(axis=1).max())]
-        q = np.repeat(np.arange(len(query_ids)), best.shape[1])
-        r = best.reshape(-1)
-        keep = query_ids[q] != ids[r]
-        return q[keep], r[keep], scores[q[keep], r[keep]]
+        return search
 
-    return search
+    return tile
 
 
 def top_scores(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

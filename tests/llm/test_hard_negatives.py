@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 
+from keyline.llm import vector_tiles
 from keyline.llm.hard_negatives import HARD_NEGATIVES_SQL, hard_negatives
 
 COLUMNS = "vec_id long, embedding array<double>, label int, rank int, score string"
@@ -45,3 +46,14 @@ def test_anchor_vectors_meet_all_tiles_without_a_join_on_the_driver(spark):
     found = hard_negatives(spark.createDataFrame([(i, [1.0, i / 9], i % 2, 1, "x") for i in range(9)], COLUMNS), "id % 100 = 0")
     found.collect()
     assert "CartesianProduct" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_negatives_do_not_depend_on_the_cut_into_tiles(spark, monkeypatch):
+    """Full windows take only better rows from later tiles, also where many scores are equal."""
+    rng = np.random.default_rng(3)
+    vectors = np.round(rng.standard_normal((600, 6)) + 1).tolist()
+    rows = spark.createDataFrame([(i, v, int(rng.integers(3)), 1, "x") for i, v in enumerate(vectors)], COLUMNS).coalesce(1)
+    whole = mined(rows)
+    monkeypatch.setattr(vector_tiles, "TILE_ROWS", 32)
+    monkeypatch.setattr(vector_tiles, "SLICE_ROWS", 2)
+    assert len(whole) > 100 and mined(rows) == whole

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from keyline.llm import neighbours, top_scores
+from keyline.llm import neighbours, top_scores, vector_tiles
 
 RNG = np.random.default_rng(0)
 
@@ -77,3 +77,37 @@ def test_query_vectors_are_never_gathered_on_the_driver(vectors, search):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "BroadcastExchange" not in plan
+
+
+def test_later_tiles_give_only_rows_that_can_still_be_among_the_best():
+    rows, queries = np.floor(RNG.standard_normal((500, 8)) * 100), np.floor(RNG.standard_normal((3, 8)) * 100)
+    scores = queries @ rows.T
+    least = np.sort(scores, axis=1)[:, -4].astype(np.int64)
+    q, r, found = top_scores.tile_top(10)(np.arange(500), rows, b"")(np.array([1000, 1001, 1002]), queries, least)
+    assert np.bincount(q).tolist() == [4, 4, 4] and (found == scores[q, r]).all() and (found >= least[q]).all()
+
+
+def test_collisions_are_counted_exactly_for_any_number_of_rows():
+    for rows in (1, 2, 3, 100, 101):
+        blocks = RNG.integers(0, neighbours.BLOCKS, (rows, neighbours.HASHES)).astype(np.uint8)
+        windows = RNG.random((5, neighbours.HASHES, neighbours.BLOCKS)) < 0.6
+        counts = np.array([[window[np.arange(neighbours.HASHES), row].sum() for row in blocks] for window in windows])
+        at_least = neighbours._window_counts(blocks)
+        for least in (1, 77, neighbours.HASHES):
+            assert (at_least(windows, least) == (counts >= least)).all()
+        assert at_least(np.ones_like(windows), neighbours.HASHES).all()
+
+
+def test_places_are_those_of_nonzero():
+    for shape in ((1, 1), (3, 5), (7, 64), (0, 4)):
+        chosen = RNG.random(shape) < 0.2
+        assert all((a == b).all() for a, b in zip(vector_tiles.places(chosen), np.nonzero(chosen), strict=True))
+
+
+def test_results_do_not_depend_on_the_cut_into_tiles(spark, monkeypatch):
+    data = np.floor(RNG.standard_normal((300, 8)) * 3)  # many equal scores
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    for name, size in (("TILE_ROWS", 16), ("QUERY_ROWS", 8), ("SLICE_ROWS", 4)):
+        monkeypatch.setattr(vector_tiles, name, size)
+    found = answers(top_scores.top_scores(rows.coalesce(1), "id % 10 = 0", scale=1))
+    assert found == expected(np.arange(300), data.astype(int), 10, 10)
